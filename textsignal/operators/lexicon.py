@@ -180,12 +180,13 @@ def finish_scores(
     model: LexiconModel,
     label_col: str = DEFAULT_LABEL_COLUMN,
     error_col: str | None = None,
+    raw_col: str | None = None,
 ) -> DataFrame:
     """Turn a bound score column into prediction, confidence, status and label.
 
     Blank rows take class 0 and confidence 0.0.  Rows flagged in ``error_col``
     and rows whose score is not finite take the same defaults with status
-    ``error``.
+    ``error``.  With ``raw_col`` the unrounded confidence is kept as well.
     """
     z = F.col(z_col)
     finite = z.isNotNull() & ~F.isnan(z) & (F.abs(z) != F.lit(float("inf")))
@@ -201,11 +202,15 @@ def finish_scores(
     confidence = F.when(scored, F.lit(0.0)).otherwise(
         S.round_confidence(S.binary_confidence(z))
     )
+    extra = []
+    if raw_col:
+        extra.append(F.when(scored, F.lit(0.0)).otherwise(S.binary_confidence(z)).alias(raw_col))
     out = df.select(
         *[c for c in df.columns if c not in (z_col, blank_col, error_col)],
         prediction.alias("prediction"),
         confidence.alias("confidence"),
         status.alias("status"),
+        *extra,
     )
     return out.withColumn(
         label_col, S.label("prediction", model.positive_label, model.negative_label)
@@ -219,6 +224,7 @@ def classify(
     *,
     key: str | None = None,
     label_col: str = DEFAULT_LABEL_COLUMN,
+    raw_col: str | None = None,
 ) -> DataFrame:
     """Score every row's text under a lexicon model.
 
@@ -235,4 +241,4 @@ def classify(
         if key is None:
             raise ValueError("a lexicon too large to inline needs a unique key column")
         bound = score_by_join(df, model, text_col, key).withColumn("_blank", is_blank(text))
-    return finish_scores(bound, "_z", "_blank", model, label_col)
+    return finish_scores(bound, "_z", "_blank", model, label_col, raw_col=raw_col)

@@ -88,3 +88,32 @@ def encode_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
         "post_id",
         M.encode_envelope("row_no", "text", M.epoch_seconds("created_at")).alias("value"),
     )
+
+
+# -- publishing ------------------------------------------------------------------
+
+
+def _publish(spark: SparkSession, messages: DataFrame, topic: str, out_dir: str | None, name: str) -> DataFrame:
+    from textsignal.sources.topics import folder_topic, publish, read_published
+    from textsignal.sources.workspace import run_folder
+
+    sink = folder_topic(out_dir or run_folder(spark, name), topic)
+    publish(messages, sink)
+    return read_published(spark, sink)
+
+
+def publish_row_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None, topic: str = ROW_TOPIC) -> DataFrame:
+    """Every post as a keyless row message on the topic; returns its records."""
+    msgs = encode_row_json(spark, data_dir).select(F.lit(None).cast("binary").alias("key"), "value")
+    return _publish(spark, msgs, topic, out_dir, "publish-rows")
+
+
+def topic_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None, topic: str = ROW_TOPIC) -> DataFrame:
+    """The row messages of posts sent to a topic; returns the topic's content."""
+    return publish_row_messages(spark, data_dir, out_dir, topic)
+
+
+def publish_envelopes(spark: SparkSession, data_dir: str, out_dir: str | None = None, topic: str = ENVELOPE_TOPIC) -> DataFrame:
+    """Numbered envelopes of non-null post texts on the topic."""
+    msgs = encode_envelope(spark, data_dir).select(F.lit(None).cast("binary").alias("key"), "value")
+    return _publish(spark, msgs, topic, out_dir, "publish-envelopes")
