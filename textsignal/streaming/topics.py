@@ -112,7 +112,8 @@ def throttled_copy_job(
     spark: SparkSession, topic: Topic, out: str, checkpoint: str, max_records: int = 5, available_now: bool = True
 ) -> StreamingQuery:
     """``partition, offset, value`` of each record with at most ``max_records``
-    records per micro-batch; each epoch lands in its own partition."""
+    records per micro-batch; each epoch lands in its own ``epoch=<n>``
+    partition, so the bound can be checked afterwards."""
     stream = read_topic_stream(spark, topic, max_records_per_trigger=max_records).select("partition", "offset", "value")
     return runner.start(stream, checkpoint=checkpoint, foreach_batch=overwrite_epoch(out), available_now=available_now)
 
