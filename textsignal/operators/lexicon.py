@@ -128,9 +128,16 @@ def lexicon_from_weights(
 
 def lexicon_score(text: str | Column, model: LexiconModel) -> Column:
     """The score ``z`` of a text under an inline lexicon, as one expression."""
+    return score_tokens(letter_tokens(text), model)
+
+
+def score_tokens(all_tokens: str | Column, model: LexiconModel) -> Column:
+    """The score ``z`` from a text's full token array (the model keeps its
+    leading ``max_tokens``).  Lets several models share one tokenization."""
     if not model.inline:
-        raise ValueError("lexicon_score needs an inline lexicon; use score_by_join")
-    tokens = letter_tokens(text, model.max_tokens)
+        raise ValueError("an inline lexicon is needed here; use score_by_join")
+    toks = F.col(all_tokens) if isinstance(all_tokens, str) else all_tokens
+    tokens = F.slice(toks, 1, int(model.max_tokens))
     bias = F.lit(float(model.bias))
     if not model.terms:
         return bias
@@ -242,3 +249,32 @@ def classify(
             raise ValueError("a lexicon too large to inline needs a unique key column")
         bound = score_by_join(df, model, text_col, key).withColumn("_blank", is_blank(text))
     return finish_scores(bound, "_z", "_blank", model, label_col, raw_col=raw_col)
+
+
+def classify_confident(
+    df: DataFrame,
+    model: LexiconModel,
+    text_col: str = "text",
+    *,
+    threshold: float | None = None,
+    key: str | None = None,
+    label_col: str = DEFAULT_LABEL_COLUMN,
+) -> DataFrame:
+    """Rows of class 1 whose rounded confidence is strictly above the threshold.
+
+    The same rows as filtering :func:`classify`'s output, but the condition
+    is applied to the bound score before the outputs are derived.  A filter
+    on derived columns is pushed below the projection with the score inlined
+    at every reference; here it reads the score once.  For a threshold of at
+    least 0.5 class 1 needs no test of its own: the rounded sigmoid of a
+    non-positive score is at most 0.5.
+    """
+    thr = model.threshold if threshold is None else float(threshold)
+    if not model.inline or thr < 0.5:
+        scored = classify(df, model, text_col, key=key, label_col=label_col)
+        return scored.filter((F.col("prediction") == 1) & (F.col("confidence") > F.lit(thr)))
+    text = F.col(text_col).cast("string")
+    bound = df.withColumns({"_z": lexicon_score(text, model), "_blank": is_blank(text)})
+    sigmoid = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_z")))
+    passing = bound.filter(~F.col("_blank") & (S.round_confidence(sigmoid) > F.lit(thr)))
+    return finish_scores(passing, "_z", "_blank", model, label_col)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from textsignal.operators import reports
 from textsignal.operators.lexicon import classify, lexicon_from_weights
+from textsignal.operators.partitioning import spread
 from textsignal.sources.tables import read_table
 
 # The fixed test lexicon: ten words and their weights (multiples of 1/16, so
@@ -45,5 +46,5 @@ TEST_LEXICON = lexicon_from_weights(
 def document_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents per label under the test lexicon, largest count first."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    scored = classify(docs.filter(F.col("text").isNotNull()), TEST_LEXICON, "text", key="doc_id")
+    scored = classify(spread(docs.filter(F.col("text").isNotNull())), TEST_LEXICON, "text", key="doc_id")
     return reports.label_summary(scored)

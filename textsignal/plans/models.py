@@ -13,6 +13,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textsignal.operators.partitioning import spread
 from textsignal.operators.inference import ModelSpec, PythonLexicon, classify_with_model
 from textsignal.operators.tokenize import encode_texts, load_vocab
 from textsignal.plans.posts import DEFAULT_MODEL, lexicon, posts
@@ -43,7 +44,7 @@ def classify_with_fallback(
     """Posts scored by a model that fails on ``fail_word``; failed rows take
     class 0, confidence 0.0 and status ``error``."""
     spec = python_lexicon_spec(spark, data_dir, model_name, fail_word)
-    src = posts(spark, data_dir).select("post_id", "text").filter(F.col("text").isNotNull())
+    src = spread(posts(spark, data_dir).select("post_id", "text").filter(F.col("text").isNotNull()))
     scored = classify_with_model(src, spec, "text", on_error=on_error)
     return scored.select("post_id", "text", "prediction", "confidence", "status", "disaster_label")
 
@@ -51,5 +52,5 @@ def classify_with_fallback(
 def tokenize_text(spark: SparkSession, data_dir: str, max_length: int = 512) -> DataFrame:
     """WordPiece input ids and attention mask for every post with text."""
     vocab = load_vocab(read_table(spark, data_dir, "vocab"))
-    src = posts(spark, data_dir).select("post_id", "text").filter(F.col("text").isNotNull())
+    src = spread(posts(spark, data_dir).select("post_id", "text").filter(F.col("text").isNotNull()))
     return encode_texts(src, vocab, "text", max_length).select("post_id", "input_ids", "attention_mask")

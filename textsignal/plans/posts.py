@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from textsignal.functions import scores as S
 from textsignal.functions.text import is_blank, snippet
 from textsignal.operators import numbering, reports, setops
-from textsignal.operators.lexicon import LexiconModel, classify, load_lexicon
+from textsignal.operators.lexicon import LexiconModel, classify, classify_confident, load_lexicon
+from textsignal.operators.partitioning import spread
 from textsignal.sources.tables import read_table
 
 DEFAULT_MODEL = "lex-disaster-v1"
@@ -44,10 +45,23 @@ def scored_posts(
 ) -> DataFrame:
     """Posts with non-null text, scored; only ``columns`` are carried along."""
     model = lexicon(spark, data_dir, model_name)
-    src = posts(spark, data_dir).select(*columns).filter(F.col("text").isNotNull())
+    src = spread(posts(spark, data_dir).select(*columns).filter(F.col("text").isNotNull()))
     return classify(src, model, "text", key="post_id")
 
 
+def confident_posts(
+    spark: SparkSession,
+    data_dir: str,
+    model_name: str = DEFAULT_MODEL,
+    threshold: float | None = None,
+    columns: tuple[str, ...] = ("post_id", "text"),
+) -> DataFrame:
+    """Scored posts of class 1 with confidence strictly above the threshold."""
+    model = lexicon(spark, data_dir, model_name)
+    src = spread(posts(spark, data_dir).select(*columns).filter(F.col("text").isNotNull()))
+    return classify_confident(src, model, "text", threshold=threshold, key="post_id")
+
+
 # -- scoring -----------------------------------------------------------------
 
 
@@ -101,10 +115,13 @@ def filter_confident(
 
     The threshold defaults to the model's own.
     """
-    model = lexicon(spark, data_dir, model_name)
-    thr = model.threshold if threshold is None else threshold
-    scored = scored_posts(spark, data_dir, model_name)
-    return reports.filter_confident(scored, thr, cls).select("post_id", "text", "confidence")
+    if cls == 1:
+        confident = confident_posts(spark, data_dir, model_name, threshold)
+    else:
+        model = lexicon(spark, data_dir, model_name)
+        thr = model.threshold if threshold is None else threshold
+        confident = reports.filter_confident(scored_posts(spark, data_dir, model_name), thr, cls)
+    return confident.select("post_id", "text", "confidence")
 
 
 def top_confident(spark: SparkSession, data_dir: str, k: int = 10, model_name: str = DEFAULT_MODEL) -> DataFrame:
@@ -137,7 +154,7 @@ def label_prediction(
 ) -> DataFrame:
     """Each scored post's class and its name under the model's labels."""
     model = lexicon(spark, data_dir, model_name).with_labels(positive_label, negative_label)
-    src = posts(spark, data_dir).select("post_id", "text").filter(F.col("text").isNotNull())
+    src = spread(posts(spark, data_dir).select("post_id", "text").filter(F.col("text").isNotNull()))
     scored = classify(src, model, "text", key="post_id", label_col=label_col)
     return scored.select("post_id", "prediction", label_col)
 
@@ -153,10 +170,11 @@ def format_result(spark: SparkSession, data_dir: str, model_name: str = SECOND_M
     The line shows the unrounded confidence rounded to three places, so it is
     printed from the raw score rather than from the four-place column.
     """
-    model = lexicon(spark, data_dir, model_name)
-    src = posts(spark, data_dir).select("post_id", "text").filter(F.col("text").isNotNull())
     from textsignal.operators.lexicon import lexicon_score
 
+    model = lexicon(spark, data_dir, model_name)
+    src = spread(posts(spark, data_dir).select("post_id", "text").filter(F.col("text").isNotNull()))
+
     bound = src.withColumns({"_z": lexicon_score("text", model), "_blank": is_blank("text")})
     raw = F.when(F.col("_blank"), F.lit(0.0)).otherwise(S.binary_confidence("_z"))
     lbl = F.when(~F.col("_blank") & (F.col("_z") > 0), F.lit(model.positive_label)).otherwise(
@@ -226,9 +244,7 @@ def top_confident_per_keyword(
     spark: SparkSession, data_dir: str, k: int = 3, model_name: str = DEFAULT_MODEL
 ) -> DataFrame:
     """The ``k`` most confident positives per keyword, ranked from 1."""
-    model = lexicon(spark, data_dir, model_name)
-    scored = scored_posts(spark, data_dir, model_name, ("post_id", "text", "keyword"))
-    confident = reports.filter_confident(scored, model.threshold)
+    confident = confident_posts(spark, data_dir, model_name, columns=("post_id", "text", "keyword"))
     ranked = reports.top_k_per_group(
         confident, "keyword", [F.desc("confidence"), F.asc("post_id")], k
     )
@@ -240,18 +256,19 @@ def compare_models(
 ) -> DataFrame:
     """Posts per pair of classes given by two lexicon models.
 
-    Both scores are computed in the same projection over one scan, so no
-    join is needed to pair them up.
+    Each text is tokenized once and both models score the same token array
+    in one projection over one scan, so no join is needed to pair them up.
     """
-    from textsignal.operators.lexicon import lexicon_score
+    from textsignal.functions.text import letter_tokens
+    from textsignal.operators.lexicon import score_tokens
 
     m1 = lexicon(spark, data_dir, first)
     m2 = lexicon(spark, data_dir, second)
-    src = posts(spark, data_dir).select("text").filter(F.col("text").isNotNull())
-    blank = is_blank("text")
-    pairs = src.select(
-        F.when(blank, F.lit(0)).otherwise((lexicon_score("text", m1) > 0).cast("int")).alias("v1_prediction"),
-        F.when(blank, F.lit(0)).otherwise((lexicon_score("text", m2) > 0).cast("int")).alias("v2_prediction"),
+    src = spread(posts(spark, data_dir).select("text").filter(F.col("text").isNotNull()))
+    bound = src.select(is_blank("text").alias("_blank"), letter_tokens("text").alias("_tokens"))
+    pairs = bound.select(
+        F.when(F.col("_blank"), F.lit(0)).otherwise((score_tokens("_tokens", m1) > 0).cast("int")).alias("v1_prediction"),
+        F.when(F.col("_blank"), F.lit(0)).otherwise((score_tokens("_tokens", m2) > 0).cast("int")).alias("v2_prediction"),
     )
     return pairs.groupBy("v1_prediction", "v2_prediction").agg(F.count(F.lit(1)).alias("posts"))
 
