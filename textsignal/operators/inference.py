@@ -125,6 +125,9 @@ def classify_with_model(
     ``error``) and the label column, keeping the input columns.  Logits that
     are missing or not finite count as an error.
     """
+    from textsignal.sources.workspace import ship_package
+
+    ship_package(df.sparkSession)
     text = F.col(text_col).cast("string")
     blank = is_blank(text)
     raw = df.withColumn("_blank", blank).withColumn(

@@ -21,3 +21,17 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def spread_by_range(df: DataFrame, col: str, min_partitions: int | None = None) -> DataFrame:
+    """``df`` range-partitioned on ``col`` if it has too few partitions.
+
+    Used before a partitioned write, so each output folder is written by
+    one task and the folders are written by many tasks in parallel.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartitionByRange(target, col)

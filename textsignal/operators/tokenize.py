@@ -67,6 +67,9 @@ def encode_texts(df: DataFrame, vocab: dict[str, int], text_col: str = "text", m
 
     A null text gives null arrays.
     """
+    from textsignal.sources.workspace import ship_package
+
+    ship_package(df.sparkSession)
     key = hashlib.sha1(repr(sorted(vocab.items())).encode()).hexdigest() + f":{max_length}"
     items = dict(vocab)
 

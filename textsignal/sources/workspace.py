@@ -37,3 +37,38 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder path for one run of job ``name``."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers.
+
+    Pandas UDFs and ``mapInPandas`` functions defined here are pickled by
+    reference, so workers must import ``textsignal``.  When it is not
+    installed on the cluster, a zip of the package is added once per
+    application with ``addPyFile``, which Spark distributes to every
+    executor.  The zip is written under the shared checkpoint folder.
+    """
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    root = checkpoint_root(spark)
+    local_root = root[len("file:"):] if root.startswith("file:") else root
+    if "://" in local_root:
+        local_root = tempfile.mkdtemp(prefix="textsignal-pkg-")
+    os.makedirs(local_root, exist_ok=True)
+    target = os.path.join(local_root, f"textsignal-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)
