@@ -102,3 +102,30 @@ def test_tokenize_matches_plain_wordpiece(spark, sf001):
         want = [101] + pieces[:510] + [102]
         assert r.input_ids == want, posts[r.post_id]
         assert r.attention_mask == [1] * len(want)
+
+
+def test_transformer_bundle_without_libraries_fails_at_load(spark, scratch_dir):
+    import importlib.util
+
+    from textsignal.operators.inference import classify_with_model
+    from textsignal.operators.transformer import TransformerBundle, bundle_spec
+
+    if importlib.util.find_spec("torch") is not None:
+        pytest.skip("torch is installed")
+    df = spark.createDataFrame([(1, "There was an earthquake in the city")], "id long, text string")
+    spec = bundle_spec(TransformerBundle(scratch_dir))
+    with pytest.raises(Exception, match="torch, transformers and peft"):
+        classify_with_model(df, spec).collect()
+
+
+def test_python_model_in_topic_scoring_matches_lexicon(spark, sf001):
+    from textsignal.plans import topics as T
+    from textsignal.streaming import topics as S
+
+    records = T.topic_records(spark, sf001, S.ENVELOPE_TOPIC)
+    native, _ = S.score_envelopes(records, P.lexicon(spark, sf001, "lex-disaster-v2"))
+    python, _ = S.score_envelopes(records, M.python_lexicon_spec(spark, sf001, "lex-disaster-v2"))
+    cols = ["partition", "offset", "id", "prediction", "confidence", "disaster_label", "result"]
+    assert sorted(tuple(r[c] for c in cols) for r in native.collect()) == sorted(
+        tuple(r[c] for c in cols) for r in python.collect()
+    )

@@ -118,6 +118,7 @@ def classify_with_model(
     *,
     on_error: str = "default",
     label_col: str = "disaster_label",
+    raw_col: str | None = None,
 ) -> DataFrame:
     """Score every row's text with a Python model.
 
@@ -145,11 +146,13 @@ def classify_with_model(
     )
     if on_error == "fail":
         status = F.when(~F.col("_blank") & ~ok, F.raise_error(F.lit("model returned no finite logits"))).otherwise(status)
+    extra = [F.when(ok, best).otherwise(F.lit(0.0)).alias(raw_col)] if raw_col else []
     out = raw.select(
         *df.columns,
         F.when(ok, cls).otherwise(F.lit(0)).alias("prediction"),
         F.when(ok, S.round_confidence(best)).otherwise(F.lit(0.0)).alias("confidence"),
         status.alias("status"),
+        *extra,
     )
     return out.withColumn(label_col, S.label("prediction", spec.positive_label, spec.negative_label))
 

@@ -54,3 +54,16 @@ def tokenize_text(spark: SparkSession, data_dir: str, max_length: int = 512) ->
     vocab = load_vocab(read_table(spark, data_dir, "vocab"))
     src = spread(posts(spark, data_dir).select("post_id", "text").filter(F.col("text").isNotNull()))
     return encode_texts(src, vocab, "text", max_length).select("post_id", "input_ids", "attention_mask")
+
+
+def classify_with_bundle(spark: SparkSession, data_dir: str, bundle_folder: str) -> DataFrame:
+    """Posts scored with a saved transformer classifier and adapter.
+
+    Needs a bundle folder and the transformer libraries on the workers.
+    """
+    from textsignal.operators.transformer import TransformerBundle, bundle_spec
+
+    spec = bundle_spec(TransformerBundle(bundle_folder))
+    src = spread(posts(spark, data_dir).select("post_id", "text").filter(F.col("text").isNotNull()))
+    scored = classify_with_model(src, spec, "text")
+    return scored.select("post_id", "text", "prediction", "confidence", "status", "disaster_label")

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from textsignal.functions import messages as M
 from textsignal.functions import scores as S
 from textsignal.operators import records as R
+from textsignal.operators.inference import ModelSpec, classify_with_model
 from textsignal.operators.lexicon import LexiconModel, classify
 from textsignal.sources.topics import RECORD_SCHEMA, Topic, folder_topic, read_topic_stream
 from textsignal.streaming import runner
@@ -41,16 +42,24 @@ def decoded(records: DataFrame, name: str = "message") -> DataFrame:
     return records.select(M.decode_message("value").alias(name))
 
 
-def score_envelopes(records: DataFrame, model: LexiconModel) -> tuple[DataFrame, DataFrame]:
+def _score(df: DataFrame, model, raw_col: str | None = None) -> DataFrame:
+    """Score with a lexicon model natively, or with a Python model spec."""
+    if isinstance(model, ModelSpec):
+        return classify_with_model(df, model, "text", raw_col=raw_col)
+    return classify(df, model, "text", raw_col=raw_col)
+
+
+def score_envelopes(records: DataFrame, model) -> tuple[DataFrame, DataFrame]:
     """Accepted envelopes scored, and rejected records set aside.
 
-    Accepted rows carry ``partition, offset, id, text, prediction,
-    confidence, disaster_label, result``; a null or missing text scores as
-    blank.  Rejects carry ``partition, offset, value, reason``.
+    ``model`` is a lexicon model or a Python model spec.  Accepted rows
+    carry ``partition, offset, id, text, prediction, confidence,
+    disaster_label, result``; a null or missing text scores as blank.
+    Rejects carry ``partition, offset, value, reason``.
     """
     parsed = R.parse_envelopes(records, keep=("partition", "offset", "value"))
     accepted = parsed.filter(~F.col("corrupt")).drop("corrupt", "reason", "value", "timestamp")
-    scored = classify(accepted, model, "text", raw_col="_raw")
+    scored = _score(accepted, model, raw_col="_raw")
     scored = scored.withColumn(
         "result", S.format_result("disaster_label", "_raw", "text")
     ).drop("_raw", "status")
@@ -119,7 +128,7 @@ def throttled_copy_job(
 
 
 def score_topic_job(
-    spark: SparkSession, topic: Topic, model: LexiconModel, out: str, quarantine: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, topic: Topic, model, out: str, quarantine: str, checkpoint: str, available_now: bool = True
 ) -> list[StreamingQuery]:
     """Scored envelopes and rejects to two checkpointed Parquet folders."""
     scored, rejects = score_envelopes(read_topic_stream(spark, topic), model)
@@ -362,3 +371,18 @@ def publish_predictions(spark: SparkSession, data_dir: str, topic: str = ENVELOP
     sink = folder_topic(f"{base}/topic", PREDICTION_TOPIC)
     runner.finish(publish_predictions_job(spark, records_topic(data_dir, topic), _model(spark, data_dir, model_name), sink, f"{base}/checkpoint"))
     return read_published(spark, sink)
+
+
+def classify_topic_transformer(
+    spark: SparkSession, data_dir: str, bundle_folder: str, topic: str = ENVELOPE_TOPIC
+) -> DataFrame:
+    """Envelopes scored with a saved transformer bundle as they arrive.
+
+    Needs a bundle folder and the transformer libraries on the workers.
+    """
+    from textsignal.operators.transformer import TransformerBundle, bundle_spec
+
+    spec = bundle_spec(TransformerBundle(bundle_folder), negative_label="SAFE")
+    base = _folders(spark, "transformer-topic")
+    runner.finish(*score_topic_job(spark, records_topic(data_dir, topic), spec, f"{base}/scored", f"{base}/quarantine", f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/scored").select(*SCORED_ENVELOPE_COLUMNS, "result")
