@@ -160,3 +160,23 @@ def test_encode_envelope_numbers_before_dropping(spark, sf001):
         assert obj["id"] == i and obj["text"] == text
         micros = (created - epoch) // dt.timedelta(microseconds=1)
         assert round(obj["timestamp"] * 1_000_000) == micros
+
+
+def test_topic_quality_report_matches_python(spark, sf001):
+    from collections import defaultdict
+
+    got = {(r.topic, r.partition): tuple(r)[2:] for r in T.topic_quality_report(spark, sf001).collect()}
+    deliveries = defaultdict(int)
+    distinct = {}
+    for rec in _records(sf001):
+        deliveries[(rec["topic"], rec["partition"])] += 1
+        distinct[(rec["topic"], rec["partition"], rec["offset"])] = rec
+    want = {}
+    for key, n in deliveries.items():
+        recs = [r for (t, p, _), r in distinct.items() if (t, p) == key]
+        check = {T.ENVELOPE_TOPIC: expected_envelope, T.ROW_TOPIC: expected_row}.get(key[0])
+        rejected = sum(1 for r in recs if check and check(r["value"])[0])
+        offs = [r["offset"] for r in recs]
+        want[key] = (n, len(recs), n - len(recs), sum(r["value"] is None for r in recs), rejected,
+                     min(offs), max(offs), max(offs) - min(offs) + 1 - len(recs))
+    assert got == want

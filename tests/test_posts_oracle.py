@@ -35,6 +35,7 @@ CASES = [
     ("page_rows", Q.PAGE_ROWS_SQL, True),
     ("except_rows", Q.EXCEPT_ROWS_SQL, False),
     ("subtract_batches", Q.SUBTRACT_BATCHES_SQL, False),
+    ("hourly_label_counts", Q.HOURLY_LABEL_COUNTS_SQL, False),
 ]
 
 
@@ -42,3 +43,16 @@ CASES = [
 def test_posts_job_matches_sql(spark, sf001, name, sql, ordered):
     df = getattr(P, name)(spark, sf001)
     assert_same(df, duck(sf001), sql, ordered)
+
+
+def test_decoded_keyword_counts_merge_spellings(spark, sf001):
+    from urllib.parse import unquote
+
+    con = duck(sf001)
+    want = {}
+    for kw, lbl, n in con.execute(f"SELECT keyword, disaster_label, count(*) FROM ({Q.SCORED_POSTS_V1_SQL}) GROUP BY 1, 2").fetchall():
+        key = (unquote(kw) if kw is not None else None, lbl)
+        want[key] = want.get(key, 0) + n
+    got = {(r.keyword, r.disaster_label): r["count"] for r in P.decoded_keyword_label_counts(spark, sf001).collect()}
+    assert got == want
+    assert not any(k and "%20" in k for k, _ in got)

@@ -85,3 +85,40 @@ def rejects(records: DataFrame, topic_kinds: dict[str, str]) -> DataFrame:
     return scoped.select("topic", "partition", "offset", "value", reason.alias("reason")).filter(
         F.col("reason").isNotNull()
     )
+
+
+def partition_quality(records: DataFrame, topic_kinds: dict[str, str]) -> DataFrame:
+    """Per topic and partition: deliveries, distinct records, replayed copies,
+    null values, values the topic's schema rejects, and the offset range with
+    the number of offsets missing from it.
+
+    One pass over distinct records plus one over deliveries, both partial
+    aggregates, so a partition holding most records is folded map-side.
+    """
+    env = M.parse_envelope("value").reason
+    row = M.parse_row_message("value").reason
+    reason = F.lit(None).cast("string")
+    for topic, kind in topic_kinds.items():
+        reason = F.when(F.col("topic") == topic, env if kind == "envelope" else row).otherwise(reason)
+    deliveries = records.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("deliveries"))
+    distinct = dedupe_replayed(records).withColumn("_reason", reason)
+    per_record = distinct.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("value").isNull(), F.lit(1))).alias("null_values"),
+        F.count(F.when(F.col("_reason").isNotNull(), F.lit(1))).alias("rejected"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+    )
+    out = per_record.join(deliveries, ["topic", "partition"])
+    return out.select(
+        "topic",
+        "partition",
+        "deliveries",
+        "records",
+        (F.col("deliveries") - F.col("records")).alias("replayed_copies"),
+        "null_values",
+        "rejected",
+        "first_offset",
+        "last_offset",
+        (F.col("last_offset") - F.col("first_offset") + 1 - F.col("records")).alias("missing_offsets"),
+    )

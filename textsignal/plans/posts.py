@@ -330,3 +330,28 @@ def except_rows(spark: SparkSession, data_dir: str, longer: int = 10, shorter: i
 def subtract_batches(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """Batches as paging by set difference of growing prefixes returns them."""
     return setops.first_seen_batches(posts(spark, data_dir), "post_id", "text", size)
+
+
+def hourly_label_counts(spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
+    """Scored posts per UTC hour of posting and label, to find bursts.
+
+    ``hour`` is the start of the hour as a UTC timestamp; hours without
+    posts are absent.
+    """
+    scored = scored_posts(spark, data_dir, model_name, ("post_id", "text", "created_at"))
+    hour = F.timestamp_micros(
+        F.floor(F.unix_micros("created_at") / F.lit(3_600_000_000)) * F.lit(3_600_000_000)
+    )
+    return reports.counts_by(scored.withColumn("hour", hour), ["hour", "disaster_label"])
+
+
+def decoded_keyword_label_counts(spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
+    """Scored posts per URL-decoded keyword and label.
+
+    Keywords arrive both plain and URL-encoded (``forest%20fire``); decoding
+    first lets both spellings count together.  A keyword that does not
+    decode is kept as written; a null keyword is a group of its own.
+    """
+    scored = scored_posts(spark, data_dir, model_name, ("post_id", "text", "keyword"))
+    decoded = F.coalesce(F.try_url_decode(F.col("keyword")), F.col("keyword"))
+    return reports.counts_by(scored.withColumn("keyword", decoded), ["keyword", "disaster_label"])

@@ -187,3 +187,9 @@ SELECT (min(row_no) // 5) + 1 AS batch_id, text FROM (
     SELECT text, row_number() OVER (ORDER BY post_id) - 1 AS row_no FROM posts
 ) GROUP BY text
 """
+
+HOURLY_LABEL_COUNTS_SQL = f"""
+SELECT date_trunc('hour', timezone('UTC', created_at)) AS hour, disaster_label, count(*) AS count
+FROM ({SCORED_POSTS_V1_SQL})
+GROUP BY 1, 2
+"""

@@ -117,3 +117,8 @@ def publish_envelopes(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Numbered envelopes of non-null post texts on the topic."""
     msgs = encode_envelope(spark, data_dir).select(F.lit(None).cast("binary").alias("key"), "value")
     return _publish(spark, msgs, topic, out_dir, "publish-envelopes")
+
+
+def topic_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery and schema quality of every topic partition."""
+    return R.partition_quality(topic_records(spark, data_dir), TOPIC_KINDS)
