@@ -2,7 +2,9 @@
 
 A scan yields one task per file split, and a small table stored as one or
 two Parquet row groups yields one or two tasks, leaving the other cores idle
-during scoring.  :func:`spread` adds a round-robin repartition only when the
+while Python UDFs run.  Native expressions are cheap enough per row that a
+shuffle to spread them costs about what it saves, so this is used before
+Python work only.  :func:`spread` adds a round-robin repartition only when the
 input has fewer partitions than the cluster's default parallelism; a large
 input, already split into many tasks, is left alone, so no shuffle is added
 where the data is big.
