@@ -10,19 +10,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from textsignal.functions import messages as M
 
 RECORD_ID = ["topic", "partition", "offset"]
 
 
+def _groupable(t: DataType) -> bool:
+    if isinstance(t, MapType):
+        return False
+    if isinstance(t, ArrayType):
+        return _groupable(t.elementType)
+    if isinstance(t, StructType):
+        return all(_groupable(f.dataType) for f in t.fields)
+    return True
+
+
 def dedupe_replayed(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset).
 
-    Copies are equal in every column, so keeping any one is exact.  The
-    aggregate is partial, so a record replayed many times is folded on each
-    executor before the shuffle.
+    Copies are equal in every column, so a plain ``distinct`` is exact.  It
+    groups on the columns themselves, so both aggregation steps are hash
+    aggregates and a record replayed many times is folded on each executor
+    before the shuffle.  Keeping one row per record id instead would carry
+    the message bytes in the aggregation buffer, which forces sort-based
+    aggregation; that form is used only when a column (a map) cannot be
+    grouped on.
     """
+    if all(_groupable(f.dataType) for f in records.schema.fields):
+        return records.distinct()
     return records.dropDuplicates(RECORD_ID)
 
 
@@ -31,10 +48,11 @@ def duplicate_messages(records: DataFrame) -> DataFrame:
 
     Grouped by topic, key and value (bytes compared exactly, null keys equal);
     null values are left out.  ``copies`` counts records and ``first_offset``
-    is the smallest of their offsets.
+    is the smallest of their offsets.  Only the columns the count needs are
+    de-duplicated, so the scan reads nothing else.
     """
-    distinct = dedupe_replayed(records.filter(F.col("value").isNotNull()))
-    grouped = distinct.groupBy("topic", "key", "value").agg(
+    needed = records.filter(F.col("value").isNotNull()).select(*RECORD_ID, "key", "value")
+    grouped = dedupe_replayed(needed).groupBy("topic", "key", "value").agg(
         F.count(F.lit(1)).alias("copies"), F.min("offset").alias("first_offset")
     )
     return grouped.filter(F.col("copies") >= 2)
@@ -101,7 +119,7 @@ def partition_quality(records: DataFrame, topic_kinds: dict[str, str]) -> DataFr
     for topic, kind in topic_kinds.items():
         reason = F.when(F.col("topic") == topic, env if kind == "envelope" else row).otherwise(reason)
     deliveries = records.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("deliveries"))
-    distinct = dedupe_replayed(records).withColumn("_reason", reason)
+    distinct = dedupe_replayed(records.select(*RECORD_ID, "value")).withColumn("_reason", reason)
     per_record = distinct.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("value").isNull(), F.lit(1))).alias("null_values"),
