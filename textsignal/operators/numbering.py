@@ -28,11 +28,15 @@ MAX_BUCKETS = 100_000
 TOP_K_LIMIT = 100_000
 
 
+# Bucket column of an input small enough for one bucket.
+_ONE_BUCKET = "_single_bucket"
+
+
 def _bucketed(df: DataFrame, key: str, rows_per_bucket: int) -> tuple[DataFrame, str]:
     n = df.select(key).count()
     buckets = min(MAX_BUCKETS, max(1, math.ceil(n / max(1, rows_per_bucket))))
     if buckets == 1:
-        return df.withColumn("_bucket", F.lit(0.0)), "_bucket"
+        return df.withColumn(_ONE_BUCKET, F.lit(0.0)), _ONE_BUCKET
     probs = [i / buckets for i in range(1, buckets)]
     cuts = df.approxQuantile(key, probs, 1.0 / (4 * buckets))
     splits = [-math.inf] + sorted({float(c) for c in cuts if c is not None}) + [math.inf]
@@ -54,10 +58,14 @@ def dense_row_numbers(
 ) -> DataFrame:
     """Add ``out_col``: the 0-based position of each row in ``key`` order.
 
-    Numbers run from 0 to n-1 with no gaps or repeats.
+    Numbers run from 0 to n-1 with no gaps or repeats.  An input of at most
+    ``rows_per_bucket`` rows is one bucket, numbered by one window task with
+    no offsets to add, so no join is planned.
     """
     bucketed, bcol = _bucketed(df, key, rows_per_bucket)
     in_bucket = F.row_number().over(Window.partitionBy(bcol).orderBy(F.col(key).asc_nulls_first())) - 1
+    if bcol == _ONE_BUCKET:
+        return bucketed.withColumn(out_col, in_bucket.cast("bigint")).drop(bcol)
     counts = bucketed.groupBy(bcol).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         bcol,
