@@ -4,7 +4,8 @@ Each job builds its streaming plan from a :class:`~textsignal.sources.topics.Top
 and writes to sinks that survive restarts: file sinks with a checkpoint
 (exactly-once through their metadata log) or ``foreachBatch`` writers that
 overwrite their own epoch.  Scoring is stateless and per record, so the plans
-have no shuffle except for the running label counts.
+have no shuffle except for the running label counts and the windowed keyword
+alert counts.
 
 The ``*_job`` functions take folders for output and checkpoints and return
 the started queries; the functions of ``(spark, data_dir)`` at the end run a
@@ -78,6 +79,48 @@ def score_row_messages(records: DataFrame, model: LexiconModel) -> tuple[DataFra
     return scored, rejects
 
 
+def keyword_alert_counts(
+    records: DataFrame,
+    model: LexiconModel,
+    window: str = "1 hour",
+    delay: str = "1 day",
+    threshold: float | None = None,
+) -> DataFrame:
+    """Confident positive row messages per event-time window and keyword.
+
+    Event time is the record timestamp, with a watermark ``delay`` behind
+    the latest one seen.  A record already behind the watermark when it
+    arrives is not counted (with the de-duplication and the aggregation
+    chained, Spark applies the watermark of the previous trigger to arriving
+    records), and the state of windows the watermark has passed is dropped,
+    so state stays bounded on an endless stream.  Replayed copies of a
+    record (same partition and offset) count once.  Keywords are URL-decoded, so
+    ``forest%20fire`` and ``forest fire`` count together; a message without
+    a keyword counts under the empty string.
+
+    Columns: ``window_start, window_end, keyword, alerts``.  The aggregation
+    combines partial counts before its shuffle, so a hot keyword is not one
+    large group in transit.
+    """
+    thr = model.threshold if threshold is None else threshold
+    once = (
+        records.withWatermark("timestamp", delay)
+        .dropDuplicatesWithinWatermark(["partition", "offset"])
+    )
+    parsed = R.parse_row_messages(once, keep=("timestamp",))
+    accepted = parsed.filter(~F.col("corrupt") & F.col("text").isNotNull())
+    confident = classify(accepted, model, "text").filter(
+        S.passes_threshold("prediction", "confidence", thr)
+    )
+    keyword = F.coalesce(F.try_url_decode(F.col("keyword")), F.col("keyword"), F.lit(""))
+    counts = confident.groupBy(F.window("timestamp", window).alias("w"), keyword.alias("keyword")).agg(
+        F.count(F.lit(1)).alias("alerts")
+    )
+    return counts.select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "keyword", "alerts"
+    )
+
+
 # -- jobs ------------------------------------------------------------------------
 
 
@@ -225,6 +268,39 @@ def alerts_job(
     return runner.start(alerts, checkpoint=checkpoint, fmt="parquet", path=out, available_now=available_now)
 
 
+def keyword_alerts_job(
+    spark: SparkSession,
+    topic: Topic,
+    model: LexiconModel,
+    out: str,
+    checkpoint: str,
+    window: str = "1 hour",
+    delay: str = "1 day",
+    max_records_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Windowed keyword alert counts, updated each trigger.
+
+    Runs in update mode: each micro-batch writes the windows it changed, with
+    their running totals, to its own epoch partition.  :func:`read_keyword_alerts`
+    resolves the table to the latest total per window and keyword.
+    """
+    counts = keyword_alert_counts(read_topic_stream(spark, topic, max_records_per_trigger), model, window, delay)
+    return runner.start(
+        counts, checkpoint=checkpoint, output_mode="update", foreach_batch=overwrite_epoch(out), available_now=available_now
+    )
+
+
+def read_keyword_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """The resolved table of :func:`keyword_alerts_job`: per window and
+    keyword, the total of the latest epoch that updated it."""
+    log = spark.read.parquet(out)
+    best = log.groupBy("window_start", "window_end", "keyword").agg(
+        F.max_by("alerts", "epoch").alias("alerts")
+    )
+    return best
+
+
 def score_rows_job(
     spark: SparkSession, topic: Topic, model: LexiconModel, out: str, quarantine: str, checkpoint: str, available_now: bool = True
 ) -> list[StreamingQuery]:
@@ -354,6 +430,18 @@ def stream_confident_alerts(spark: SparkSession, data_dir: str, topic: str = ENV
     return spark.read.parquet(f"{base}/alerts")
 
 
+def stream_keyword_alert_counts(
+    spark: SparkSession, data_dir: str, topic: str = ROW_TOPIC, model_name: str = "lex-disaster-v1"
+) -> DataFrame:
+    """Hourly confident-positive counts per keyword over the row-message
+    stream, with a one-day watermark, after all input."""
+    base = _folders(spark, "keyword-alerts")
+    runner.finish(
+        keyword_alerts_job(spark, records_topic(data_dir, topic), _model(spark, data_dir, model_name), f"{base}/counts", f"{base}/checkpoint")
+    )
+    return read_keyword_alerts(spark, f"{base}/counts")
+
+
 def score_row_messages_stream(spark: SparkSession, data_dir: str, topic: str = ROW_TOPIC, model_name: str = "lex-disaster-v1") -> DataFrame:
     """Row messages scored as a stream; unparsable ones set aside."""
     base = _folders(spark, "score-rows")
