@@ -89,7 +89,7 @@ def fingerprint(text: bytes | None, width: int = SHINGLE_WORDS) -> int:
 def fingerprints(docs: DataFrame, keep: list[str], text: str = "text", width: int = SHINGLE_WORDS) -> DataFrame:
     """The columns ``keep`` and the ``fingerprint`` of each whole text."""
     field = StructField("fingerprint", LongType(), False)
-    return map_texts(docs, keep, text, [field], lambda: lambda t: (fingerprint(t, width),), as_bytes=True)
+    return map_texts(docs, keep, text, [field], lambda: lambda t: (fingerprint(t, width),), cast="binary")
 
 
 def _cut(mask: int, parts: int) -> list[int]:

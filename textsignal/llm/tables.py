@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
@@ -16,6 +16,11 @@ from textsignal.sources.workspace import run_folder, ship_package
 TEXTS_AT_ONCE = 128
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df``, computed once into a new folder of the shared work space.
 
@@ -26,22 +31,34 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def map_texts(
+def numbered(docs: DataFrame, name: str) -> DataFrame:
+    """The rows of ``docs`` as ``(row, doc)``, written once.
+
+    ``row`` is a unique number that stays the same in every later read, so that
+    decisions on repeated rows and null ids find their row again.  ``doc`` holds
+    all columns, whatever their names.
+    """
+    return written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), name)
+
+
+def map_text_batches(
     docs: DataFrame,
     keep: Sequence[str],
     text: str,
     fields: Sequence[StructField],
-    make: Callable[[], Callable[[object], tuple]],
-    as_bytes: bool = False,
+    make: Callable[[], Callable[[list], Sequence[Sequence]]],
+    cast: str | None = "string",
 ) -> DataFrame:
-    """The columns ``keep`` and, from each whole text, the new ``fields``.
+    """The columns ``keep`` and, from the whole texts, the new ``fields``.
 
-    ``make`` runs once per task and returns the function of one text (``None``
-    for a null) that gives the new fields.  Texts are handed over as UTF-8
-    bytes with ``as_bytes``.  Few texts are Python objects at a time.
+    ``make`` runs once per task and returns a function that takes a short list
+    of texts (``None`` for a null) and gives a list of values for each field.
+    Texts are handed over as ``cast`` says: ``binary`` gives UTF-8 bytes, and
+    ``None`` leaves a column that holds something else as it is.  Few texts are
+    Python objects at a time.
     """
     ship_package(docs.sparkSession)
-    source = docs.select(*keep, F.col(text).cast("binary" if as_bytes else "string").alias("__text"))
+    source = docs.select(*keep, (F.col(text).cast(cast) if cast else F.col(text)).alias("__text"))
     kept = [f for f in source.schema.fields if f.name != "__text"]
     schema = StructType([*kept, *fields])
     arrow = to_arrow_schema(schema)
@@ -51,9 +68,26 @@ def map_texts(
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(start, TEXTS_AT_ONCE)
-                rows = [work(t) for t in part.column(part.num_columns - 1).to_pylist()]
-                made = [pa.array([r[i] for r in rows], arrow.field(len(kept) + i).type) for i in range(len(fields))]
+                made = work(part.column(part.num_columns - 1).to_pylist())
+                new = [pa.array(column, arrow.field(len(kept) + i).type) for i, column in enumerate(made)]
                 old = [part.column(i).cast(arrow.field(i).type) for i in range(len(kept))]
-                yield pa.RecordBatch.from_arrays([*old, *made], schema=arrow)
+                yield pa.RecordBatch.from_arrays([*old, *new], schema=arrow)
 
     return spread(source).mapInArrow(run, schema)
+
+
+def map_texts(
+    docs: DataFrame,
+    keep: Sequence[str],
+    text: str,
+    fields: Sequence[StructField],
+    make: Callable[[], Callable[[object], tuple]],
+    cast: str | None = "string",
+) -> DataFrame:
+    """Like :func:`map_text_batches`, with a function of one text that gives the new fields."""
+
+    def make_batched() -> Callable[[list], list]:
+        work = make()
+        return lambda texts: list(zip(*map(work, texts)))
+
+    return map_text_batches(docs, keep, text, fields, make_batched, cast)
