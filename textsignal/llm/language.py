@@ -95,7 +95,8 @@ def fit_prototypes(
                 vectors = text_vectors(part["text"].tolist(), dimensions)
                 for name, rows in part.reset_index(drop=True).groupby("lang").groups.items():
                     sums[name] = sums.get(name, 0.0) + vectors[rows].sum(axis=0, dtype=np.float64)
-        yield pd.DataFrame({"lang": list(sums), "vector": [v.tolist() for v in sums.values()]})
+        for name, total in sums.items():
+            yield pd.DataFrame({"lang": [name], "vector": [total.tolist()]})
 
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     known = known.select(F.col(text).cast("string").alias("text"), F.col(lang).cast("string").alias("lang"))

@@ -128,4 +128,4 @@ def find_secrets(
     known = F.concat(tagged(assigned, "assign"), tagged(_spans(content, ACCESS), "access"), tagged(_spans(content, HEX), "hex"))
     found = docs.select("*", known.alias("__known"), tagged(_dense_spans(content, allowed, width), "entropy").alias("__dense"))
     apart = F.filter("__dense", lambda d: ~F.exists("__known", lambda k: (k["start"] < d["end"]) & (d["start"] < k["end"])))
-    return found.select(*docs.columns, F.array_sort(F.concat("__known", apart)).alias(name))
+    return found.select(*[c for c in docs.columns if c != name], F.array_sort(F.concat("__known", apart)).alias(name))
