@@ -10,26 +10,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textsignal.llm.tables import numbered, written
+from textsignal.llm.tables import bound, numbered, written
 
 WINDOW_LINES = 3
 
 
-def _windows(lines: Column, width: int) -> Column:
+def _windows(text: Column, width: int) -> Column:
     """``(at, low, high)`` for each run of lines: position and 128-bit hash."""
-    lines_of = lambda i: F.slice(lines, i + 1, width)
-    hashed = lambda i: F.struct(
-        i.alias("at"), F.xxhash64(lines_of(i)).alias("low"), F.xxhash64(F.lit("high"), lines_of(i)).alias("high")
-    )
-    return F.when(F.size(lines) >= width, F.transform(F.sequence(F.lit(0), F.size(lines) - width), hashed))
 
+    def hashed(lines: Column) -> Column:
+        run = lambda i: F.slice(lines, i + 1, width)
+        each = lambda i: F.struct(i.alias("at"), F.xxhash64(run(i)).alias("low"), F.xxhash64(F.lit("high"), run(i)).alias("high"))
+        return F.when(F.size(lines) >= width, F.transform(F.sequence(F.lit(0), F.size(lines) - width), each))
 
-def _without(lines: Column, starts: Column, width: int) -> Column:
+    return bound(F.split(text, "\n"), hashed)
+
+
+def _without(text: Column, starts: Column, width: int) -> Column:
     """The lines outside the runs of ``width`` that begin at the sorted ``starts``."""
-    edges = F.concat(F.array(F.lit(-width)), starts, F.array(F.size(lines)))
-    between = lambda a, b: F.slice(lines, a + width + 1, F.greatest(b - a - width, F.lit(0)))
-    count = F.size(edges) - 1
-    return F.flatten(F.zip_with(F.slice(edges, F.lit(1), count), F.slice(edges, F.lit(2), count), between))
+    gap = lambda a, b: F.struct((a + width + 1).alias("first"), F.greatest(b - a - width, F.lit(0)).alias("size"))
+
+    def left(lines: Column) -> Column:
+        gaps = F.zip_with(F.concat(F.array(F.lit(-width)), starts), F.concat(starts, F.array(F.size(lines))), gap)
+        return F.flatten(F.transform(gaps, lambda g: F.slice(lines, g["first"], g["size"])))
+
+    return bound(F.split(text, "\n"), left)
 
 
 def remove_repeated_lines(
@@ -44,17 +49,16 @@ def remove_repeated_lines(
     to add with the number of lines taken out.
     """
     rows = numbered(docs, "line-texts")
-    lines = F.split(F.col("doc")[text], "\n")
-    windows = rows.select(F.col("doc")[id_col].alias("id"), "row", F.inline(_windows(lines, width)))
+    whole = F.col("doc")[text]
+    windows = rows.select(F.col("doc")[id_col].alias("id"), "row", F.inline(_windows(whole, width)))
     windows = written(windows, "line-windows")
     place = F.struct("id", "row", "at")
     repeated = windows.groupBy("low", "high").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = windows.join(repeated, ["low", "high"]).where(~place.eqNullSafe(F.col("first")))
     starts = later.groupBy("row").agg(F.array_sort(F.collect_set("at")).alias("starts"))
-    joined = rows.join(starts, "row", "left")
-    left = F.when(F.col("starts").isNull(), F.col("doc")[text]).otherwise(
-        F.array_join(_without(lines, F.col("starts"), width), "\n")
-    )
-    taken = F.when(F.col("starts").isNull(), 0).otherwise(F.size(lines) - F.size(_without(lines, F.col("starts"), width)))
-    columns = [(left if c == text else F.col("doc")[c]).alias(c) for c in docs.columns]
+    left = F.when(F.col("starts").isNotNull(), _without(whole, F.col("starts"), width))
+    joined = rows.join(starts, "row", "left").select("doc", left.alias("left"))
+    new = F.when(F.col("left").isNull(), whole).otherwise(F.array_join("left", "\n"))
+    taken = F.when(F.col("left").isNull(), 0).otherwise(F.size(F.split(whole, "\n")) - F.size("left"))
+    columns = [(new if c == text else F.col("doc")[c]).alias(c) for c in docs.columns]
     return joined.select(*columns, *([taken.cast("long").alias(removed)] if removed else []))
