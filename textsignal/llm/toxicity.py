@@ -24,10 +24,10 @@ from textsignal.sources.workspace import ship_package
 LENGTHS = (4, 6, 8)
 BUCKET_BITS = 18
 SMOOTHING = 1.0
-LEAST_RATIO = 0.5
+LEAST_RATIO = 1.5
 LEAST_TEXTS = 5
 MAX_TRAINING_ROWS = 10_000
-STEPS = 200
+STEPS = 100
 PENALTY = 1e-4
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -73,17 +73,19 @@ class ToxicityModel:
 
 def fit_texts(texts: list[str | None], labels: np.ndarray) -> ToxicityModel:
     """A model from texts and their labels, 0 to 1."""
-    rows = [features(t) for t in texts]
-    owner = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r) for r in rows])
-    buckets = np.concatenate([*rows, np.empty(0, np.int32)])
     labels = np.asarray(labels, np.float32)
     size = 1 << BUCKET_BITS
-    toxic = SMOOTHING + np.bincount(buckets, labels[owner], size)
-    other = SMOOTHING + np.bincount(buckets, 1 - labels[owner], size)
+    toxic, other = np.full((2, size), SMOOTHING)
+    for text, label in zip(texts, labels):
+        found = features(text)
+        toxic[found] += label
+        other[found] += 1 - label
     ratio = np.log(toxic / (labels.sum() + 2 * SMOOTHING)) - np.log(other / ((1 - labels).sum() + 2 * SMOOTHING))
     ratio[(np.abs(ratio) < LEAST_RATIO) | (toxic + other < LEAST_TEXTS + 2 * SMOOTHING)] = 0
-    used = ratio[buckets] != 0
-    owner, buckets = owner[used], buckets[used]
+    # Few of a text's features are telling; only these are held for all texts at once.
+    rows = [found[ratio[found] != 0] for found in map(features, texts)]
+    owner = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r) for r in rows])
+    buckets = np.concatenate([*rows, np.empty(0, np.int32)])
     scaled = ratio[buckets].astype(np.float32)
     constant = float(np.log((labels.sum() + 1) / ((1 - labels).sum() + 1)))
     weights, mean, square = np.zeros((3, size))
