@@ -72,9 +72,15 @@ class Parsed:
 
 
 def _json_object(value: Column) -> tuple[Column, Column]:
-    """The parsed variant and a reason for values that are not JSON objects."""
+    """The parsed variant and a reason for values that are not JSON objects.
+
+    The parser stops after the first value, so it gets the message as the only
+    element of a list: text after the object then breaks the list.
+    """
     utf8 = F.is_valid_utf8(value)
-    v = F.when(utf8, F.try_parse_json(value.cast("string")))
+    closed = F.rtrim(value.cast("string"), F.lit(" \t\r\n")).endswith("}")
+    wrapped = F.when(utf8 & closed, F.try_parse_json(F.concat(F.lit("["), value.cast("string"), F.lit("]"))))
+    v = F.when(F.try_variant_get(wrapped, "$[1]", "variant").isNull(), F.try_variant_get(wrapped, "$[0]", "variant"))
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     reason = (
         F.when(value.isNull(), F.lit(REASON_NULL))

@@ -12,14 +12,15 @@ confidence 0.0 and status ``blank``.
 
 The model lives in two tables, ``models`` (one row of settings per model)
 and ``model_terms`` (term weights).  A model is a fixed artefact whose size
-does not grow with the data.  Up to ``INLINE_TERM_LIMIT`` terms it is compiled
-into a literal map inside the projection, so scoring is one code-generated
-pass with no shuffle.  A larger lexicon is scored by exploding tokens and
-joining them to the term table instead (see :func:`score_by_join`).
+does not grow with the data.  Its terms are compiled into small literal maps
+inside the projection, found by a hash of the term, so scoring is one pass
+with no shuffle for a lexicon of any size.
 """
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -28,12 +29,8 @@ from pyspark.sql import functions as F
 from textsignal.functions import scores as S
 from textsignal.functions.text import is_blank, letter_tokens
 
-# Largest lexicon compiled into the query plan as a literal map.  A map
-# lookup scans its keys, so beyond a few thousand terms the join path wins.
-INLINE_TERM_LIMIT = 2048
-
-# Largest term table that is broadcast in the join path.
-BROADCAST_TERM_LIMIT = 1_000_000
+# A map lookup scans its keys, so the terms are dealt over maps of about this many.
+TERMS_PER_MAP = 64
 
 DEFAULT_LABEL_COLUMN = "disaster_label"
 
@@ -49,12 +46,6 @@ class LexiconModel:
     negative_label: str
     threshold: float
     terms: tuple[tuple[str, float], ...] = field(default=())
-    # Set instead of ``terms`` when the lexicon is too large to inline.
-    term_table: DataFrame | None = field(default=None, compare=False, repr=False)
-
-    @property
-    def inline(self) -> bool:
-        return self.term_table is None
 
     def with_labels(self, positive: str | None = None, negative: str | None = None) -> "LexiconModel":
         from dataclasses import replace
@@ -69,9 +60,8 @@ class LexiconModel:
 def load_lexicon(models: DataFrame, model_terms: DataFrame, name: str) -> LexiconModel:
     """Read one model's settings and terms from the model tables.
 
-    Only the single settings row and, for a lexicon within
-    ``INLINE_TERM_LIMIT``, its terms reach the driver; the term count is
-    checked with an aggregate first.
+    The settings row and the terms reach the driver: a model is a fixed
+    artefact.
     """
     rows = (
         models.filter(F.col("model_name") == name)
@@ -89,19 +79,16 @@ def load_lexicon(models: DataFrame, model_terms: DataFrame, name: str) -> Lexico
         .select("term", "weight")
         .dropDuplicates(["term"])
     )
-    n_terms = terms.count()
-    settings = dict(
+    pairs = tuple(sorted((r["term"], float(r["weight"])) for r in terms.collect()))
+    return LexiconModel(
         name=m["model_name"],
         bias=float(m["bias"]),
         max_tokens=int(m["max_tokens"]),
         positive_label=m["positive_label"],
         negative_label=m["negative_label"],
         threshold=float(m["threshold"]),
+        terms=pairs,
     )
-    if n_terms <= INLINE_TERM_LIMIT:
-        pairs = tuple(sorted((r["term"], float(r["weight"])) for r in terms.collect()))
-        return LexiconModel(terms=pairs, **settings)
-    return LexiconModel(term_table=terms, **settings)
 
 
 def lexicon_from_weights(
@@ -127,59 +114,35 @@ def lexicon_from_weights(
 
 
 def lexicon_score(text: str | Column, model: LexiconModel) -> Column:
-    """The score ``z`` of a text under an inline lexicon, as one expression."""
+    """The score ``z`` of a text under a lexicon, as one expression."""
     return score_tokens(letter_tokens(text), model)
 
 
+def _weight_lookup(terms: tuple[tuple[str, float], ...]) -> Callable[[Column], Column]:
+    """The function from a token to its weight, null for an unknown one."""
+    count = -(-len(terms) // TERMS_PER_MAP)
+    dealt: list[list[Column]] = [[F.lit(""), F.lit(0.0)] for _ in range(count)]
+    for term, weight in terms:
+        dealt[zlib.crc32(term.encode()) % count] += [F.lit(term), F.lit(float(weight))] if term else []
+    maps = [F.create_map(*pairs) for pairs in dealt]
+    if count == 1:
+        return lambda token: F.try_element_at(maps[0], token)
+    return lambda token: F.try_element_at(F.get(F.array(*maps), (F.crc32(token.cast("binary")) % count).cast("int")), token)
+
+
 def score_tokens(all_tokens: str | Column, model: LexiconModel) -> Column:
     """The score ``z`` from a text's full token array (the model keeps its
     leading ``max_tokens``).  Lets several models share one tokenization."""
-    if not model.inline:
-        raise ValueError("an inline lexicon is needed here; use score_by_join")
     toks = F.col(all_tokens) if isinstance(all_tokens, str) else all_tokens
     tokens = F.slice(toks, 1, int(model.max_tokens))
     bias = F.lit(float(model.bias))
     if not model.terms:
         return bias
-    pairs = []
-    for term, weight in model.terms:
-        pairs += [F.lit(term), F.lit(float(weight))]
-    weights = F.create_map(*pairs)
-    total = F.aggregate(
-        tokens,
-        F.lit(0.0),
-        lambda acc, t: acc + F.coalesce(F.try_element_at(weights, t), F.lit(0.0)),
-    )
+    weight = _weight_lookup(model.terms)
+    total = F.aggregate(tokens, F.lit(0.0), lambda acc, t: acc + F.coalesce(weight(t), F.lit(0.0)))
     return bias + total
 
 
-def score_by_join(df: DataFrame, model: LexiconModel, text_col: str, key: str) -> DataFrame:
-    """Add ``_z`` by joining exploded tokens to the term table.
-
-    For lexicons too large to inline.  Needs a unique row ``key``.  Tokens
-    keep their position so only the first ``max_tokens`` count; the term table
-    is broadcast when its row count is within ``BROADCAST_TERM_LIMIT``.
-    """
-    terms = model.term_table if model.term_table is not None else df.sparkSession.createDataFrame(
-        list(model.terms), "term string, weight double"
-    )
-    n_terms = terms.count()
-    side = F.broadcast(terms) if n_terms <= BROADCAST_TERM_LIMIT else terms
-    tokens = df.select(
-        F.col(key).alias("_key"),
-        F.explode(letter_tokens(text_col, model.max_tokens)).alias("term"),
-    )
-    sums = (
-        tokens.join(side, "term")
-        .groupBy("_key")
-        .agg(F.sum("weight").alias("_weight_sum"))
-    )
-    joined = df.join(sums, df[key] == sums["_key"], "left")
-    return joined.withColumn(
-        "_z", F.lit(float(model.bias)) + F.coalesce(F.col("_weight_sum"), F.lit(0.0))
-    ).drop("_key", "_weight_sum")
-
-
 def finish_scores(
     df: DataFrame,
     z_col: str,
@@ -229,7 +192,6 @@ def classify(
     model: LexiconModel,
     text_col: str = "text",
     *,
-    key: str | None = None,
     label_col: str = DEFAULT_LABEL_COLUMN,
     raw_col: str | None = None,
 ) -> DataFrame:
@@ -242,12 +204,7 @@ def classify(
     outputs.
     """
     text = F.col(text_col).cast("string")
-    if model.inline:
-        bound = df.withColumns({"_z": lexicon_score(text, model), "_blank": is_blank(text)})
-    else:
-        if key is None:
-            raise ValueError("a lexicon too large to inline needs a unique key column")
-        bound = score_by_join(df, model, text_col, key).withColumn("_blank", is_blank(text))
+    bound = df.withColumns({"_z": lexicon_score(text, model), "_blank": is_blank(text)})
     return finish_scores(bound, "_z", "_blank", model, label_col, raw_col=raw_col)
 
 
@@ -257,7 +214,6 @@ def classify_confident(
     text_col: str = "text",
     *,
     threshold: float | None = None,
-    key: str | None = None,
     label_col: str = DEFAULT_LABEL_COLUMN,
 ) -> DataFrame:
     """Rows of class 1 whose rounded confidence is strictly above the threshold.
@@ -270,11 +226,12 @@ def classify_confident(
     non-positive score is at most 0.5.
     """
     thr = model.threshold if threshold is None else float(threshold)
-    if not model.inline or thr < 0.5:
-        scored = classify(df, model, text_col, key=key, label_col=label_col)
+    if thr < 0.5:
+        scored = classify(df, model, text_col, label_col=label_col)
         return scored.filter((F.col("prediction") == 1) & (F.col("confidence") > F.lit(thr)))
     text = F.col(text_col).cast("string")
     bound = df.withColumns({"_z": lexicon_score(text, model), "_blank": is_blank(text)})
     sigmoid = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_z")))
-    passing = bound.filter(~F.col("_blank") & (S.round_confidence(sigmoid) > F.lit(thr)))
+    finite = F.abs(F.col("_z")) < F.lit(float("inf"))
+    passing = bound.filter(~F.col("_blank") & finite & (S.round_confidence(sigmoid) > F.lit(thr)))
     return finish_scores(passing, "_z", "_blank", model, label_col)

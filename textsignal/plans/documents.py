@@ -45,5 +45,5 @@ TEST_LEXICON = lexicon_from_weights(
 def document_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents per label under the test lexicon, largest count first."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    scored = classify(docs.filter(F.col("text").isNotNull()), TEST_LEXICON, "text", key="doc_id")
+    scored = classify(docs.filter(F.col("text").isNotNull()), TEST_LEXICON, "text")
     return reports.label_summary(scored)

@@ -45,7 +45,7 @@ def scored_posts(
     """Posts with non-null text, scored; only ``columns`` are carried along."""
     model = lexicon(spark, data_dir, model_name)
     src = posts(spark, data_dir).select(*columns).filter(F.col("text").isNotNull())
-    return classify(src, model, "text", key="post_id")
+    return classify(src, model, "text")
 
 
 def confident_posts(
@@ -58,7 +58,7 @@ def confident_posts(
     """Scored posts of class 1 with confidence strictly above the threshold."""
     model = lexicon(spark, data_dir, model_name)
     src = posts(spark, data_dir).select(*columns).filter(F.col("text").isNotNull())
-    return classify_confident(src, model, "text", threshold=threshold, key="post_id")
+    return classify_confident(src, model, "text", threshold=threshold)
 
 
 # -- scoring -----------------------------------------------------------------
@@ -154,7 +154,7 @@ def label_prediction(
     """Each scored post's class and its name under the model's labels."""
     model = lexicon(spark, data_dir, model_name).with_labels(positive_label, negative_label)
     src = posts(spark, data_dir).select("post_id", "text").filter(F.col("text").isNotNull())
-    scored = classify(src, model, "text", key="post_id", label_col=label_col)
+    scored = classify(src, model, "text", label_col=label_col)
     return scored.select("post_id", "prediction", label_col)
 
 
@@ -298,7 +298,7 @@ def batched_posts(spark: SparkSession, data_dir: str, size: int = 5, model_name:
     model = lexicon(spark, data_dir, model_name)
     src = posts(spark, data_dir).select("post_id", "text")
     batches = numbering.assign_batches(src, "post_id", size).filter(F.col("text").isNotNull())
-    scored = classify(batches, model, "text", key="post_id")
+    scored = classify(batches, model, "text")
     return scored.select(
         "post_id",
         "text",

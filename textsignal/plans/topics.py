@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from textsignal.functions import messages as M
 from textsignal.operators import numbering, records as R
 from textsignal.sources.tables import read_table
+from textsignal.sources.workspace import run_folder
 
 ROW_TOPIC = "test-tweets"
 ENVELOPE_TOPIC = "disaster-text"
@@ -44,8 +45,13 @@ def parse_row_message(spark: SparkSession, data_dir: str, topic: str = ROW_TOPIC
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records of both topics that their schema rejects, with the reason."""
-    return R.rejects(topic_records(spark, data_dir), TOPIC_KINDS)
+    """Records of both topics that their schema rejects, with the reason.
+
+    They are written to a quarantine table in the work space and read from it.
+    """
+    path = run_folder(spark, "quarantine")
+    R.rejects(topic_records(spark, data_dir), TOPIC_KINDS).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def dedupe_replayed_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +101,6 @@ def encode_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _publish(spark: SparkSession, messages: DataFrame, topic: str, out_dir: str | None, name: str) -> DataFrame:
     from textsignal.sources.topics import folder_topic, publish, read_published
-    from textsignal.sources.workspace import run_folder
-
     sink = folder_topic(out_dir or run_folder(spark, name), topic)
     publish(messages, sink)
     return read_published(spark, sink)

@@ -23,7 +23,7 @@ from textsignal.functions import messages as M
 from textsignal.functions import scores as S
 from textsignal.operators import records as R
 from textsignal.operators.inference import ModelSpec, classify_with_model
-from textsignal.operators.lexicon import LexiconModel, classify
+from textsignal.operators.lexicon import LexiconModel, classify, classify_confident
 from textsignal.sources.topics import RECORD_SCHEMA, Topic, folder_topic, read_topic_stream
 from textsignal.streaming import runner
 from textsignal.streaming.runner import overwrite_epoch
@@ -83,7 +83,7 @@ def keyword_alert_counts(
     records: DataFrame,
     model: LexiconModel,
     window: str = "1 hour",
-    delay: str = "1 day",
+    delay: str = "4 days",
     threshold: float | None = None,
 ) -> DataFrame:
     """Confident positive row messages per event-time window and keyword.
@@ -109,9 +109,7 @@ def keyword_alert_counts(
     )
     parsed = R.parse_row_messages(once, keep=("timestamp",))
     accepted = parsed.filter(~F.col("corrupt") & F.col("text").isNotNull())
-    confident = classify(accepted, model, "text").filter(
-        S.passes_threshold("prediction", "confidence", thr)
-    )
+    confident = classify_confident(accepted, model, "text", threshold=thr)
     keyword = F.coalesce(F.try_url_decode(F.col("keyword")), F.col("keyword"), F.lit(""))
     counts = confident.groupBy(F.window("timestamp", window).alias("w"), keyword.alias("keyword")).agg(
         F.count(F.lit(1)).alias("alerts")
@@ -186,20 +184,15 @@ def fanout_job(
 ) -> list[StreamingQuery]:
     """One scored stream to a Parquet folder and to the console.
 
-    Records are scored once, by the folder query; the console query follows
-    the folder's committed files as a stream of its own.
+    The two queries run together, each with its own checkpoint.
     """
     scored, _ = score_envelopes(read_topic_stream(spark, topic), model)
+    scored = scored.select(*SCORED_ENVELOPE_COLUMNS)
     folder_q = runner.start(
-        scored.select(*SCORED_ENVELOPE_COLUMNS), checkpoint=f"{checkpoint}/folder", fmt="parquet", path=out, available_now=available_now
+        scored, checkpoint=f"{checkpoint}/folder", fmt="parquet", path=out, available_now=available_now
     )
-    if available_now:
-        runner.finish(folder_q)
-    follow = spark.readStream.schema(
-        "id bigint, text string, prediction int, confidence double, disaster_label string"
-    ).parquet(out)
     console_q = runner.start(
-        follow,
+        scored,
         checkpoint=f"{checkpoint}/console",
         fmt="console",
         options={"truncate": "false", "numRows": str(2**31 - 1)},
@@ -275,7 +268,7 @@ def keyword_alerts_job(
     out: str,
     checkpoint: str,
     window: str = "1 hour",
-    delay: str = "1 day",
+    delay: str = "4 days",
     max_records_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -343,8 +336,8 @@ def publish_predictions_job(
 
 
 def records_topic(data_dir: str, name: str) -> Topic:
-    """The topic ``name`` of a data folder's ``topic_records`` table."""
-    return folder_topic(data_dir, name, file_glob="topic_records.parquet")
+    """The topic ``name`` of a data folder's ``topic_records`` table, a file or a folder of files."""
+    return folder_topic(f"{data_dir.rstrip('/')}/topic_records.parquet*", name)
 
 
 def _model(spark: SparkSession, data_dir: str, name: str) -> LexiconModel:
