@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textsignal.llm.tables import bound, numbered, written
+from textsignal.llm.tables import bound, keyed_by_text, numbered, written
 
 WINDOW_WORDS = 8
 MIN_SHARE = 0.3
@@ -87,12 +87,12 @@ def _templates(benchmark: DataFrame, item_col: str, text: str) -> DataFrame:
 def _leaks(
     rows: DataFrame, text: Column, benchmark: DataFrame, item_col: str, item_text: str, min_share: float
 ) -> DataFrame:
-    """``(row, item, share)`` for each benchmark item found in numbered rows."""
+    """``(row, item, share)`` for each benchmark item found; one ``row`` has one text."""
     items = written(_templates(benchmark, item_col, item_text), "benchmark-windows")
     known = items.select("window").distinct()
     touched = rows.select("row", F.explode(template_windows(_words(text))).alias("window")).join(known, "window")
     touched = written(touched.select("row").distinct(), "touched")
-    matches = rows.join(touched, "row").select("row", F.inline(_with_slots(text))).join(items, "window")
+    matches = rows.join(touched, "row").dropDuplicates(["row"]).select("row", F.inline(_with_slots(text))).join(items, "window")
     pair = F.when(F.col("item_slot").isNotNull(), F.struct("item_slot", "slot"))
     same = F.count_if(F.col("item_slot").isNull() | (F.col("item_slot") == F.col("slot")))
     passages = matches.groupBy("row", "item", "total", (F.col("at") - F.col("item_at")).alias("shift")).agg(
@@ -141,6 +141,6 @@ def remove_leaks(
 
     Each row is judged by its own text, as in :func:`find_leaks`.
     """
-    rows = numbered(docs, "searched")
-    leaks = _leaks(rows, F.col("doc")[text], benchmark, item_col, item_text, min_share).select("row")
+    rows = keyed_by_text(docs, text)
+    leaks = _leaks(rows, F.col("doc")[text], benchmark, item_col, item_text, min_share).select("row").distinct()
     return rows.join(written(leaks, "leaks"), "row", "left_anti").select("doc.*")

@@ -41,6 +41,17 @@ def numbered(docs: DataFrame, name: str) -> DataFrame:
     return written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), name)
 
 
+def keyed_by_text(docs: DataFrame, text: str) -> DataFrame:
+    """The rows of ``docs`` as ``(row, doc)``, with a 128-bit hash of the text as ``row``.
+
+    For decisions that depend on the text alone: equal texts share them, and the
+    documents need not be written again.  Null counts as empty.
+    """
+    whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
+    key = F.struct(F.xxhash64(whole).alias("low"), F.xxhash64(F.lit("high"), whole).alias("high"))
+    return docs.select(key.alias("row"), F.struct("*").alias("doc"))
+
+
 def map_text_batches(
     docs: DataFrame,
     keep: Sequence[str],
