@@ -159,7 +159,7 @@ def encode(docs: DataFrame, tokenizer_file: str, keep: list[str], text: str = "t
     encoded = map_texts(pieces, ["kept", "row", "at", "piece"], "piece", [ids], make_pieces)
     parts = F.array_sort(F.collect_list(F.struct("at", "piece", "token_ids")))
     whole = encoded.groupBy("row").agg(F.first("kept").alias("kept"), parts.alias("parts"))
-    return short.unionByName(map_texts(whole, ["kept"], "parts", [ids], make_joined, cast=None).select("kept.*", "token_ids"))
+    return short.unionByName(map_texts(whole, ["kept"], "parts", [ids], make_joined, cast=None, even=False).select("kept.*", "token_ids"))
 
 
 def decode(encoded: DataFrame, tokenizer_file: str, keep: list[str], token_ids: str = "token_ids") -> DataFrame:
@@ -175,4 +175,4 @@ def decode(encoded: DataFrame, tokenizer_file: str, keep: list[str], token_ids:
         tokenizer = _loaded(shared.value).tokenizer
         return lambda lists: (tokenizer.decode_batch([x or [] for x in lists], skip_special_tokens=False),)
 
-    return map_text_batches(encoded, keep, token_ids, [StructField("decoded", StringType(), False)], make, cast=None)
+    return map_text_batches(encoded, keep, token_ids, [StructField("decoded", StringType(), False)], make, cast=None, even=False)

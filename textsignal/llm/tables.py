@@ -59,6 +59,7 @@ def map_text_batches(
     fields: Sequence[StructField],
     make: Callable[[], Callable[[list], Sequence[Sequence]]],
     cast: str | None = "string",
+    even: bool = True,
 ) -> DataFrame:
     """The columns ``keep`` and, from the whole texts, the new ``fields``.
 
@@ -66,7 +67,9 @@ def map_text_batches(
     of texts (``None`` for a null) and gives a list of values for each field.
     Texts are handed over as ``cast`` says: ``binary`` gives UTF-8 bytes, and
     ``None`` leaves a column that holds something else as it is.  Few texts are
-    Python objects at a time.
+    Python objects at a time.  With ``even``, an input of few partitions is spread
+    over the cluster; leave it off for results of a shuffle, which counting the
+    partitions would compute once more.
     """
     ship_package(docs.sparkSession)
     source = docs.select(*keep, (F.col(text).cast(cast) if cast else F.col(text)).alias("__text"))
@@ -84,7 +87,7 @@ def map_text_batches(
                 old = [part.column(i).cast(arrow.field(i).type) for i in range(len(kept))]
                 yield pa.RecordBatch.from_arrays([*old, *new], schema=arrow)
 
-    return spread(source).mapInArrow(run, schema)
+    return (spread(source) if even else source).mapInArrow(run, schema)
 
 
 def map_texts(
@@ -94,6 +97,7 @@ def map_texts(
     fields: Sequence[StructField],
     make: Callable[[], Callable[[object], tuple]],
     cast: str | None = "string",
+    even: bool = True,
 ) -> DataFrame:
     """Like :func:`map_text_batches`, with a function of one text that gives the new fields."""
 
@@ -101,4 +105,4 @@ def map_texts(
         work = make()
         return lambda texts: list(zip(*map(work, texts)))
 
-    return map_text_batches(docs, keep, text, fields, make_batched, cast)
+    return map_text_batches(docs, keep, text, fields, make_batched, cast, even)
