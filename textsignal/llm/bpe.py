@@ -26,7 +26,7 @@ from textsignal.llm.tables import map_text_batches, map_texts, written
 PIECE_CHARS = 16_384
 WINDOW_CHARS = 32
 SAME_TOKENS = 2
-CHARS_KEPT = 6_000_000
+CHARS_KEPT = 3_000_000
 
 
 def _shared_run(a: np.ndarray, a_at: np.ndarray, b: np.ndarray, b_at: np.ndarray) -> list[tuple[int, int]]:

@@ -14,6 +14,7 @@ from textsignal.operators.partitioning import spread
 from textsignal.sources.workspace import run_folder, ship_package
 
 TEXTS_AT_ONCE = 128
+BYTES_AT_ONCE = 1 << 20
 
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -80,8 +81,9 @@ def map_text_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
         for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
+            count = max(1, min(TEXTS_AT_ONCE, BYTES_AT_ONCE * batch.num_rows // max(batch.nbytes, 1)))
+            for start in range(0, batch.num_rows, count):
+                part = batch.slice(start, count)
                 made = work(part.column(part.num_columns - 1).to_pylist())
                 new = [pa.array(column, arrow.field(len(kept) + i).type) for i, column in enumerate(made)]
                 old = [part.column(i).cast(arrow.field(i).type) for i in range(len(kept))]
