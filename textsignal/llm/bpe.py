@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -27,6 +28,8 @@ PIECE_CHARS = 16_384
 WINDOW_CHARS = 32
 SAME_TOKENS = 2
 CHARS_KEPT = 3_000_000
+# All but the apostrophe, which may belong to letters after it.
+_END_MARKS = punctuation.replace("'", "")
 
 
 def _shared_run(a: np.ndarray, a_at: np.ndarray, b: np.ndarray, b_at: np.ndarray) -> list[tuple[int, int]]:
@@ -59,7 +62,7 @@ class Bpe:
     def _learn(self, words: list[str]) -> None:
         """Encodes new words; those of letters alone in one call, told apart by their last tokens."""
         plain = [w for w in words if w.isalpha()]
-        ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, np.int32)
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, np.int32)
         stops = ((np.flatnonzero(self.ends_word[ids]) + 1) * ids.itemsize).tolist()
         if len(stops) == len(plain):
             every = ids.tobytes()
@@ -81,8 +84,8 @@ class Bpe:
                 known.clear()
                 new = set(words)
                 self.known_chars = sum(map(len, new))
-            # Full stops and commas that end a word of letters are a part of their own.
-            cores = [(w, c) for w in new if (c := w.rstrip(".,")) != w and c.isalpha()]
+            # Marks that end a word of letters are a part of their own.
+            cores = [(w, c) for w in new if (c := w.rstrip(_END_MARKS)) != w and c.isalpha()]
             new.difference_update(w for w, _ in cores)
             new.update(p for w, c in cores for p in (c, w[len(c):]) if p not in known)
             self._learn(list(new))

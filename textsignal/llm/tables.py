@@ -88,6 +88,8 @@ def map_text_batches(
                 new = [pa.array(column, arrow.field(len(kept) + i).type) for i, column in enumerate(made)]
                 old = [part.column(i).cast(arrow.field(i).type) for i in range(len(kept))]
                 yield pa.RecordBatch.from_arrays([*old, *new], schema=arrow)
+        # Workers outlive their task; memory they keep is missing to later ones.
+        pa.default_memory_pool().release_unused()
 
     return (spread(source) if even else source).mapInArrow(run, schema)
 
