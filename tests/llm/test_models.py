@@ -21,7 +21,7 @@ def _docs(spark, rows):
 
 
 def _odd_text(rng: random.Random) -> str:
-    parts = ["a", "b", "the", "ing", " ", "  ", "\n", "'s", "'re", "!!", "é", "é", "İ", "Σ", "1", "中文", "<|endoftext|>", "<|", "\xa0", "aaaa", "\x1c", "한"]
+    parts = ["a", "b", "the", "ing", " ", "  ", "\n", "'s", "'re", "!!", "é", "é", "İ", "Σ", "1", "中文", "<|endoftext|>", "<|", "\xa0", "aaaa", "\x1c", "한", ".", "\u0958", "="]
     return "".join(rng.choices(parts, k=rng.randint(0, 300)))
 
 

@@ -15,8 +15,10 @@ from __future__ import annotations
 import os
 from functools import lru_cache
 from string import punctuation
+from unicodedata import normalize
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField
@@ -40,6 +42,11 @@ def _shared_run(a: np.ndarray, a_at: np.ndarray, b: np.ndarray, b_at: np.ndarray
     return [(x, y) for x, y in same if all((x + k, y + k) in rest for k in range(SAME_TOKENS))]
 
 
+def _stays_letters(word: str) -> bool:
+    """Whether a word is of letters alone, also when normalised; some letters then end in an accent."""
+    return normalize("NFC", word).lower().isalpha()
+
+
 class Bpe:
     """A tokenizer file's encoder and decoder; special tokens are not added."""
 
@@ -85,7 +92,7 @@ class Bpe:
                 new = set(words)
                 self.known_chars = sum(map(len, new))
             # Marks that end a word of letters are a part of their own.
-            cores = [(w, c) for w in new if (c := w.rstrip(_END_MARKS)) != w and c.isalpha()]
+            cores = [(w, c) for w in new if (c := w.rstrip(_END_MARKS)) != w and _stays_letters(c)]
             new.difference_update(w for w, _ in cores)
             new.update(p for w, c in cores for p in (c, w[len(c):]) if p not in known)
             self._learn(list(new))
@@ -127,6 +134,12 @@ class Bpe:
         return pieces[0][1]
 
 
+def _lists(column: pa.ListArray) -> list[np.ndarray]:
+    """The lists of numbers in an Arrow column; a null one is empty."""
+    values, ends = column.values.to_numpy(), column.offsets.to_pylist()
+    return [values[a:b] for a, b in zip(ends, ends[1:])]
+
+
 @lru_cache(maxsize=2)
 def _loaded(data: str) -> Bpe:
     return Bpe(data)
@@ -150,7 +163,13 @@ def encode(docs: DataFrame, tokenizer_file: str, keep: list[str], text: str = "t
 
     def make_joined():
         bpe = _loaded(shared.value)
-        return lambda parts: (bpe.joined([(p["piece"], np.array(p["token_ids"], np.int32)) for p in parts]),)
+
+        def join(parts: pa.ListArray) -> tuple[list[np.ndarray]]:
+            pieces = list(zip(parts.values.field("piece").to_pylist(), _lists(parts.values.field("token_ids"))))
+            ends = parts.offsets.to_pylist()
+            return ([bpe.joined(pieces[a:b]) for a, b in zip(ends, ends[1:])],)
+
+        return join
 
     length = F.coalesce(F.char_length(F.col(text)), F.lit(0))
     short = map_texts(docs.where(length <= piece_chars), keep, text, [ids], make_pieces)
@@ -162,7 +181,7 @@ def encode(docs: DataFrame, tokenizer_file: str, keep: list[str], text: str = "t
     encoded = map_texts(pieces, ["kept", "row", "at", "piece"], "piece", [ids], make_pieces)
     parts = F.array_sort(F.collect_list(F.struct("at", "piece", "token_ids")))
     whole = encoded.groupBy("row").agg(F.first("kept").alias("kept"), parts.alias("parts"))
-    return short.unionByName(map_texts(whole, ["kept"], "parts", [ids], make_joined, cast=None, even=False).select("kept.*", "token_ids"))
+    return short.unionByName(map_text_batches(whole, ["kept"], "parts", [ids], make_joined, cast=None, even=False).select("kept.*", "token_ids"))
 
 
 def decode(encoded: DataFrame, tokenizer_file: str, keep: list[str], token_ids: str = "token_ids") -> DataFrame:
@@ -176,6 +195,6 @@ def decode(encoded: DataFrame, tokenizer_file: str, keep: list[str], token_ids:
 
     def make():
         tokenizer = _loaded(shared.value).tokenizer
-        return lambda lists: (tokenizer.decode_batch([x or [] for x in lists], skip_special_tokens=False),)
+        return lambda lists: (tokenizer.decode_batch([x.tolist() for x in _lists(lists)], skip_special_tokens=False),)
 
     return map_text_batches(encoded, keep, token_ids, [StructField("decoded", StringType(), False)], make, cast=None, even=False)

@@ -67,8 +67,8 @@ def map_text_batches(
     ``make`` runs once per task and returns a function that takes a short list
     of texts (``None`` for a null) and gives a list of values for each field.
     Texts are handed over as ``cast`` says: ``binary`` gives UTF-8 bytes, and
-    ``None`` leaves a column that holds something else as it is.  Few texts are
-    Python objects at a time.  With ``even``, an input of few partitions is spread
+    ``None`` the Arrow array of a column that holds something else.  Few texts
+    are Python objects at a time.  With ``even``, an input of few partitions is spread
     over the cluster; leave it off for results of a shuffle, which counting the
     partitions would compute once more.
     """
@@ -84,7 +84,8 @@ def map_text_batches(
             count = max(1, min(TEXTS_AT_ONCE, BYTES_AT_ONCE * batch.num_rows // max(batch.nbytes, 1)))
             for start in range(0, batch.num_rows, count):
                 part = batch.slice(start, count)
-                made = work(part.column(part.num_columns - 1).to_pylist())
+                given = part.column(part.num_columns - 1)
+                made = work(given.to_pylist() if cast else given)
                 new = [pa.array(column, arrow.field(len(kept) + i).type) for i, column in enumerate(made)]
                 old = [part.column(i).cast(arrow.field(i).type) for i in range(len(kept))]
                 yield pa.RecordBatch.from_arrays([*old, *new], schema=arrow)
@@ -100,7 +101,7 @@ def map_texts(
     text: str,
     fields: Sequence[StructField],
     make: Callable[[], Callable[[object], tuple]],
-    cast: str | None = "string",
+    cast: str = "string",
     even: bool = True,
 ) -> DataFrame:
     """Like :func:`map_text_batches`, with a function of one text that gives the new fields."""
