@@ -118,8 +118,13 @@ _BRACKETED = re.compile(r"(?i)[(\[{<]\s*(?:at|@|dot|\.)\s*[)\]}>]")
 
 
 def _disguised(text: str) -> bool:
+    lower = text.lower()
     return bool(
-        (not text.isascii() and _LOOKALIKE.search(text)) or " dot " in text.lower() or _BRACKETED.search(text) or _SPELLED.search(text)
+        (not text.isascii() and _LOOKALIKE.search(text))
+        or " dot " in lower
+        or (" at " in lower and _AT.search(text))
+        or _BRACKETED.search(text)
+        or _SPELLED.search(text)
     )
 
 
