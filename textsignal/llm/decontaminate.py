@@ -17,6 +17,8 @@ from textsignal.llm.tables import bound, keyed_by_text, numbered, written
 
 WINDOW_WORDS = 8
 MIN_SHARE = 0.3
+# A passage of this many words counts whatever share of the item it is.
+PASSAGE_WORDS = 20
 
 # Units of measure that become placeholders.
 UNITS = (
@@ -102,9 +104,10 @@ def _leaks(
         F.size(F.array_distinct("pairs.slot")) == F.size("pairs")
     )
     consistent = passages.where(one_to_one & (F.col("same") * 2 >= F.col("found")))
-    leaks = consistent.groupBy("row", "item", "total").agg(F.sum("found").alias("found"))
+    leaks = consistent.groupBy("row", "item", "total").agg(F.sum("found").alias("found"), F.max("found").alias("longest"))
     share = F.least(F.col("found") / F.col("total"), F.lit(1.0))
-    return leaks.select("row", "item", share.alias("share")).where(F.col("share") >= min_share)
+    enough = (share >= min_share) | (F.col("longest") > PASSAGE_WORDS - WINDOW_WORDS)
+    return leaks.where(enough).select("row", "item", share.alias("share"))
 
 
 def find_leaks(
@@ -118,8 +121,8 @@ def find_leaks(
 ) -> DataFrame:
     """``id_col``, ``item_col`` and ``share`` for each benchmark item in a document.
 
-    ``share`` is the part of the item's windows found with consistent values, and
-    at least ``min_share``.  A repeated row gives its findings again.  Null and
+    ``share`` is the part of the item's windows found with consistent values.  It is
+    at least ``min_share``, or less where a passage of 20 words is found.  A repeated row gives its findings again.  Null and
     empty texts, and texts and items of fewer than eight words, match nothing.
     Items of one template are reported as the one with the smallest id.
     """
