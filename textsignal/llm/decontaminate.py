@@ -2,9 +2,9 @@
 
 Texts become templates: numbers, names and units turn into typed placeholders,
 all other words are taken in lower case.  Windows of the templates are hashed
-and joined with those of the benchmark.  Where windows agree, the values in the
-placeholders must correspond one to one throughout the passage, and at least
-half of its words must be the same.  So a question asked again with other
+and joined with those of the benchmark.  Where windows agree, each value in the
+item's placeholders must have become one value throughout the passage, and at
+least half of the words must be the same.  Different values may become equal.  So a question asked again with other
 values is found, and an unrelated text of the same shape is not.
 """
 
@@ -100,10 +100,8 @@ def _leaks(
     passages = matches.groupBy("row", "item", "total", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.count("*").alias("found"), same.alias("same"), F.collect_set(pair).alias("pairs")
     )
-    one_to_one = (F.size(F.array_distinct("pairs.item_slot")) == F.size("pairs")) & (
-        F.size(F.array_distinct("pairs.slot")) == F.size("pairs")
-    )
-    consistent = passages.where(one_to_one & (F.col("same") * 2 >= F.col("found")))
+    one_value_each = F.size(F.array_distinct("pairs.item_slot")) == F.size("pairs")
+    consistent = passages.where(one_value_each & (F.col("same") * 2 >= F.col("found")))
     leaks = consistent.groupBy("row", "item", "total").agg(F.sum("found").alias("found"), F.max("found").alias("longest"))
     share = F.least(F.col("found") / F.col("total"), F.lit(1.0))
     enough = (share >= min_share) | (F.col("longest") > PASSAGE_WORDS - WINDOW_WORDS)
