@@ -10,7 +10,7 @@ values is found, and an unrelated text of the same shape is not.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textsignal.llm.tables import bound, keyed_by_text, numbered, written
@@ -74,34 +74,56 @@ def _with_slots(text: Column) -> Column:
 
 
 def _templates(benchmark: DataFrame, item_col: str, text: str) -> DataFrame:
-    """The benchmark's windows ``(item, total, item_at, window, item_slot)``.
+    """The benchmark's templates ``(template, windows, items)``.
 
-    Items that differ only in their placeholders' values are one template, which
-    has the smallest of their ids.  ``total`` counts the item's windows.
+    Items that differ only in their placeholders' values are one template.  It has
+    the windows of one of them, and in ``items`` the ``(item, slots)`` of each; of
+    items with equal values, only the one with the smallest id.
     """
     items = benchmark.select(F.col(item_col).alias("item"), _with_slots(F.col(text)).alias("windows"))
     pattern = bound(F.col("windows.slot"), lambda slots: F.transform(slots, lambda s: F.array_position(slots, s)))
-    items = items.where(F.size("windows") > 0).withColumn("shape", F.xxhash64("windows.window", pattern))
-    items = items.groupBy("shape").agg(F.min_by("windows", "item").alias("windows"), F.min("item").alias("item"))
-    return items.select("item", F.size("windows").alias("total"), F.inline("windows").alias("item_at", "window", "item_slot"))
+    items = items.where(F.size("windows") > 0).withColumn("template", F.xxhash64("windows.window", pattern))
+    items = items.groupBy("template", "windows").agg(F.min("item").alias("item"))
+    member = F.struct("item", F.col("windows.slot").alias("slots"))
+    return items.groupBy("template").agg(F.min_by("windows", "item").alias("windows"), F.collect_list(member).alias("items"))
+
+
+def _closest_items(passages: DataFrame, templates: DataFrame) -> DataFrame:
+    """``passages`` with the ``item`` of their template whose values they share most.
+
+    Passages in which fewer than half of the words are the item's are left out.
+    Where items are equally close, the one closest to the whole text is taken, and
+    then the one with the smallest id.
+    """
+    items = templates.select("template", F.inline("items"))
+    equal = F.filter("places", lambda p: F.get(F.col("slots"), p["item_at"]) == p["slot"])
+    same = F.col("found") - F.size("places") + F.size(equal)
+    close = passages.join(items, "template").withColumn("same", same).where(F.col("same") * 2 >= F.col("found"))
+    in_text = F.sum("same").over(Window.partitionBy("row", "template", "item"))
+    order = Window.partitionBy("row", "template", "shift").orderBy(F.desc("same"), F.desc("in_text"), "item")
+    close = close.select("row", "template", "shift", "total", "found", "same", "item", in_text.alias("in_text"))
+    return close.withColumn("rank", F.row_number().over(order)).where("rank = 1")
 
 
 def _leaks(
     rows: DataFrame, text: Column, benchmark: DataFrame, item_col: str, item_text: str, min_share: float
 ) -> DataFrame:
     """``(row, item, share)`` for each benchmark item found; one ``row`` has one text."""
-    items = written(_templates(benchmark, item_col, item_text), "benchmark-windows")
-    known = items.select("window").distinct()
+    templates = written(_templates(benchmark, item_col, item_text), "benchmark-templates")
+    windows = templates.select(
+        "template", F.size("windows").alias("total"), F.inline("windows").alias("item_at", "window", "item_slot")
+    )
+    known = windows.select("window").distinct()
     touched = rows.select("row", F.explode(template_windows(_words(text))).alias("window")).join(known, "window")
     touched = written(touched.select("row").distinct(), "touched")
-    matches = rows.join(touched, "row").dropDuplicates(["row"]).select("row", F.inline(_with_slots(text))).join(items, "window")
-    pair = F.when(F.col("item_slot").isNotNull(), F.struct("item_slot", "slot"))
-    same = F.count_if(F.col("item_slot").isNull() | (F.col("item_slot") == F.col("slot")))
-    passages = matches.groupBy("row", "item", "total", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.count("*").alias("found"), same.alias("same"), F.collect_set(pair).alias("pairs")
+    matches = rows.join(touched, "row").dropDuplicates(["row"]).select("row", F.inline(_with_slots(text))).join(windows, "window")
+    place = F.when(F.col("item_slot").isNotNull(), F.struct("item_at", "item_slot", "slot"))
+    passages = matches.groupBy("row", "template", "total", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+        F.count("*").alias("found"), F.collect_list(place).alias("places")
     )
-    one_value_each = F.size(F.array_distinct("pairs.item_slot")) == F.size("pairs")
-    consistent = passages.where(one_value_each & (F.col("same") * 2 >= F.col("found")))
+    pairs = F.array_distinct(F.transform("places", lambda p: F.struct(p["item_slot"], p["slot"])))
+    one_value_each = F.size(F.array_distinct("places.item_slot")) == F.size(pairs)
+    consistent = _closest_items(passages.where(one_value_each), templates)
     leaks = consistent.groupBy("row", "item", "total").agg(F.sum("found").alias("found"), F.max("found").alias("longest"))
     share = F.least(F.col("found") / F.col("total"), F.lit(1.0))
     enough = (share >= min_share) | (F.col("longest") > PASSAGE_WORDS - WINDOW_WORDS)
@@ -122,7 +144,8 @@ def find_leaks(
     ``share`` is the part of the item's windows found with consistent values.  It is
     at least ``min_share``, or less where a passage of 20 words is found.  A repeated row gives its findings again.  Null and
     empty texts, and texts and items of fewer than eight words, match nothing.
-    Items of one template are reported as the one with the smallest id.
+    Of items that differ only in their values, the closest is reported, and of
+    equally close ones that with the smallest id.
     """
     rows = numbered(docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")), "searched")
     leaks = written(_leaks(rows, F.col("doc.text"), benchmark, item_col, item_text, min_share), "leaks")
