@@ -1,6 +1,6 @@
 """Documents that contain benchmark questions, also with other names or numbers.
 
-Texts become templates: numbers, names and units turn into typed placeholders,
+Texts become templates: numbers (in digits or English words), names and units turn into typed placeholders,
 all other words are taken in lower case.  Windows of the templates are hashed
 and joined with those of the benchmark.  Where windows agree, each value in the
 item's placeholders must have become one value throughout the passage, and at
@@ -28,11 +28,49 @@ UNITS = (
     "cent cents dollar dollars euro euros percent degree degrees"
 ).split()
 
+_ONES = dict(zip("one two three four five six seven eight nine".split(), range(1, 10)))
+_TEENS = dict(zip("ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split(), range(10, 20)))
+_TENS = dict(zip("twenty thirty forty fifty sixty seventy eighty ninety".split(), range(20, 100, 10)))
+_SCALES = {"hundred": 100, "thousand": 1000, "million": 1000000}
+_NUMBERS = {"zero": 0} | _ONES | _TEENS | _TENS | _SCALES
+
+
+def _spelled_numbers() -> str:
+    """A pattern for each word of a spelled-out number, with what joins it to the next."""
+    word = lambda of: f"(?:{'|'.join(of)})(?![\\p{{L}}\\p{{M}}\\p{{Nd}}])"
+    joined = (
+        rf"(?<={'|'.join(_TENS)})[\s-]+(?={word(_ONES)})",
+        rf"[\s-]+(?={word(_SCALES)})",
+        rf"(?<={'|'.join(_SCALES)})[\s-]+(?:and\s+)?(?={word(_NUMBERS)})",
+    )
+    return rf"(?i)(?<![\p{{L}}\p{{M}}\p{{Nd}}])(?=[efhmnostz])({word(_NUMBERS)})(?:{'|'.join(joined)})?"
+
+
+_SPELLED = _spelled_numbers()
 _BETWEEN_WORDS = r"(?:[^\p{L}\p{M}\p{Nd}.,]|[.,](?!\p{Nd}))+"
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(text, _BETWEEN_WORDS), "")
+    """The words in order; a spelled-out number is one, such as ``0twenty0five``."""
+    return F.array_remove(F.split(F.regexp_replace(text, _SPELLED, "0$1"), _BETWEEN_WORDS), "")
+
+
+def _value(word: Column) -> Column:
+    """The word in lower case, and a spelled-out number in digits."""
+    values = F.create_map(*[F.lit(x) for pair in _NUMBERS.items() for x in pair])
+    parts = F.transform(F.array_remove(F.split(F.lower(word), "0"), ""), lambda p: F.try_element_at(values, p).cast("double"))
+    start = F.struct(F.lit(0.0).alias("done"), F.lit(0.0).alias("open"))
+
+    def add(state: Column, part: Column) -> Column:
+        scaled = F.greatest(state["open"], F.lit(1.0)) * part
+        return F.struct(
+            (state["done"] + F.when(part >= 1000, scaled).otherwise(0.0)).alias("done"),
+            F.when(part >= 1000, 0.0).when(part == 100, scaled).otherwise(state["open"] + part).alias("open"),
+        )
+
+    number = F.aggregate(parts, start, add, lambda s: F.format_string("%.0f", s["done"] + s["open"]))
+    spelled = word.rlike(f"(?i)^(?:0(?:{'|'.join(_NUMBERS)}))+$")
+    return F.when(spelled, number).otherwise(F.lower(word))
 
 
 def _placeholder(word: Column) -> Column:
@@ -62,7 +100,7 @@ def _with_slots(text: Column) -> Column:
 
     It is null where that word is a literal one.
     """
-    slot = lambda w: F.when(_placeholder(w).isNotNull(), F.xxhash64(F.lower(w)))
+    slot = lambda w: F.when(_placeholder(w).isNotNull(), F.xxhash64(_value(w)))
 
     def zipped(words: Column) -> Column:
         windows = template_windows(words)
@@ -118,11 +156,14 @@ def _leaks(
     touched = written(touched.select("row").distinct(), "touched")
     matches = rows.join(touched, "row").dropDuplicates(["row"]).select("row", F.inline(_with_slots(text))).join(windows, "window")
     place = F.when(F.col("item_slot").isNotNull(), F.struct("item_at", "item_slot", "slot"))
+    # "One" is often no number, and then stays where the numbers change.
+    still_one = lambda p: (p["item_slot"] == p["slot"]) & (p["slot"] == F.xxhash64(F.lit("1")))
     passages = matches.groupBy("row", "template", "total", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.count("*").alias("found"), F.collect_list(place).alias("places")
     )
-    pairs = F.array_distinct(F.transform("places", lambda p: F.struct(p["item_slot"], p["slot"])))
-    one_value_each = F.size(F.array_distinct("places.item_slot")) == F.size(pairs)
+    changed = F.filter("places", lambda p: ~still_one(p))
+    pairs = F.array_distinct(F.transform(changed, lambda p: F.struct(p["item_slot"].alias("item_slot"), p["slot"].alias("slot"))))
+    one_value_each = bound(pairs, lambda all_pairs: F.size(F.array_distinct(all_pairs["item_slot"])) == F.size(all_pairs))
     consistent = _closest_items(passages.where(one_value_each), templates)
     leaks = consistent.groupBy("row", "item", "total").agg(F.sum("found").alias("found"), F.max("found").alias("longest"))
     share = F.least(F.col("found") / F.col("total"), F.lit(1.0))
