@@ -22,9 +22,17 @@ HEX = r"[0-9a-f]{24,}"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 MIN_VALUE = 6
 WINDOW_CHARS = 20
-# Bits per character that a window must reach: for strings of hexadecimal digits, and for others.
+# Bits per character that a window must reach, by character class.  Of random keys of 20
+# characters, 92% reach the limit for hexadecimal digits, 98% that for base32, 97% that for
+# letters of one case with digits, and 82% that for others.
 HEX_BITS = 3.1
+BASE32_BITS = 3.4
+ONE_CASE_BITS = 3.5
 MIXED_BITS = 3.9
+# Keys of one class, also behind a name or prefix.  Small letters need digits in two places:
+# long names with a single number in them are as dense as keys.
+BASE32 = r"(?<![A-Za-z0-9])(?=[A-Z]*[2-7])[A-Z2-7]{20,}(?![A-Za-z0-9])"
+ONE_CASE = r"(?<![A-Za-z0-9])(?:(?=[A-Z]*[0-9])[A-Z0-9]{20,}|(?=[a-z]*[0-9]+[a-z]+[0-9])[a-z0-9]{20,})(?![A-Za-z0-9])"
 # Harmless strings of high entropy: UUIDs, alphabets, documented sample keys, paths of plain words.
 ALLOWED = (
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
@@ -100,7 +108,12 @@ def _dense_part(value: Column, limit: Column, width: int) -> Column:
 def _dense_spans(text: Column, allowed: Sequence[str], width: int) -> Column:
     """Spans of high entropy in long unbroken strings that are not allowed."""
     strings = F.filter(_spans(text, CANDIDATE), lambda s: ~s["value"].rlike("|".join(f"(?:{a})" for a in allowed)))
-    limit = lambda value: F.when(value.rlike("^[0-9A-Fa-f]+$"), HEX_BITS).otherwise(MIXED_BITS)
+    limit = lambda value: (
+        F.when(value.rlike("^[0-9A-Fa-f]+$"), HEX_BITS)
+        .when(value.rlike(BASE32), BASE32_BITS)
+        .when(value.rlike(ONE_CASE), ONE_CASE_BITS)
+        .otherwise(MIXED_BITS)
+    )
     parts = F.transform(
         strings, lambda s: F.struct(s["start"].alias("start"), s["value"].alias("value"), _dense_part(s["value"], limit(s["value"]), width).alias("part"))
     )
