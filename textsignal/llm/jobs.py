@@ -7,12 +7,13 @@ per finding where its docstring says so.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsignal.llm import bpe, decontaminate, language, lines, pii, quality, secrets, simhash, toxicity
+from textsignal.llm import bpe, decontaminate, infill, language, lines, pii, quality, secrets, simhash, toxicity, urls, vectors
 from textsignal.llm.exact import DigestIndex
 from textsignal.llm.tables import written
 from textsignal.sources.tables import read_table
@@ -21,6 +22,13 @@ from textsignal.sources.workspace import run_folder
 TOKENIZER = "word_bpe_49k.json"
 GOOD_SCORE = 0.3
 TOXIC_SCORE = 0.5
+# Hosts and paths that pages are kept out or let in by.
+URL_ENTRIES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
 
 
 def _held_out(parts: int, which: int) -> Column:
@@ -131,3 +139,35 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit(docs, read_table(spark, data_dir, "labels").where(~_held_out(5, 0)))
     scored = toxicity.score(docs, model, ["doc_id"])
     return scored.select("doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def infill_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents rearranged for fill-in-the-middle training, with digests of the result and of the text restored from it."""
+    made = infill.rearrange(read_table(spark, data_dir, "documents"), ["doc_id"])
+    return made.select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages with the entry of the URL list that decides on them."""
+    entries = spark.createDataFrame(URL_ENTRIES, "host string, path string, verdict string")
+    return urls.judge_urls(read_table(spark, data_dir, "pages"), entries, ["page_id"])
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings as codes of eight entries, with their error and that of all vectors of their label."""
+    made = vectors.compress(read_table(spark, data_dir, "embeddings"), ["vec_id", "label"])
+    codes = written(made.codes, "vector-codes")
+    totals = written(codes.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors")
+    digits = F.transform("code", lambda c: F.lower(F.lpad(F.hex(c), 2, "0")))
+    digest = hashlib.sha256(",".join(map(str, made.codebooks.ravel())).encode()).hexdigest()
+    return codes.join(totals, codes["label"].eqNullSafe(totals["label"])).select(
+        "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )

@@ -61,27 +61,28 @@ def map_text_batches(
     make: Callable[[], Callable[[list], Sequence[Sequence]]],
     cast: str | None = "string",
     even: bool = True,
+    at_once: int = TEXTS_AT_ONCE,
 ) -> DataFrame:
     """The columns ``keep`` and, from the whole texts, the new ``fields``.
 
     ``make`` runs once per task and returns a function that takes a short list
     of texts (``None`` for a null) and gives a list of values for each field.
     Texts are handed over as ``cast`` says: ``binary`` gives UTF-8 bytes, and
-    ``None`` the Arrow array of a column that holds something else.  Few texts
-    are Python objects at a time.  With ``even``, an input of few partitions is spread
-    over the cluster; leave it off for results of a shuffle, which counting the
-    partitions would compute once more.
+    ``None`` the Arrow array of a column that holds something else.  At most
+    ``at_once`` texts are Python objects at a time, and fewer of long ones.  With
+    ``even``, an input of few partitions is spread over the cluster; leave it off for
+    results of a shuffle, which counting the partitions would compute once more.
     """
     ship_package(docs.sparkSession)
-    source = docs.select(*keep, (F.col(text).cast(cast) if cast else F.col(text)).alias("__text"))
-    kept = [f for f in source.schema.fields if f.name != "__text"]
+    source = docs.select(*keep, F.col(text).cast(cast) if cast else F.col(text))
+    kept = source.schema.fields[:-1]
     schema = StructType([*kept, *fields])
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
         for batch in batches:
-            count = max(1, min(TEXTS_AT_ONCE, BYTES_AT_ONCE * batch.num_rows // max(batch.nbytes, 1)))
+            count = max(1, min(at_once, BYTES_AT_ONCE * batch.num_rows // max(batch.nbytes, 1)))
             for start in range(0, batch.num_rows, count):
                 part = batch.slice(start, count)
                 given = part.column(part.num_columns - 1)
