@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textsignal.llm.tables import bound
+
 KINDS = ("assign", "access", "hex", "entropy")
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
@@ -22,6 +24,8 @@ HEX = r"[0-9a-f]{24,}"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 MIN_VALUE = 6
 WINDOW_CHARS = 20
+# Stands for a count of zero.
+_ZERO = 48
 # Bits per character that a window must reach, by character class.  Of random keys of 20
 # characters, 92% reach the limit for hexadecimal digits, 98% that for base32, 97% that for
 # letters of one case with digits, and 82% that for others.
@@ -38,7 +42,7 @@ ALLOWED = (
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
     r"(?i)abcdefghij|0123456789",
     r"EXAMPLE",
-    r"^[/_+=-]?[A-Za-z]+([/_+=-]+[A-Za-z]+)*[/_+=-]?$",
+    r"^[/_+=-]?[A-Za-z]+([/_+=-]+[A-Za-z]+)*+[/_+=-]?$",
 )
 
 _SPAN = "array<struct<start:int,`end`:int,value:string>>"
@@ -72,28 +76,30 @@ def _dense_part(value: Column, limit: Column, width: int) -> Column:
     """``(first, last)``: the ends of the windows with at least ``limit`` bits; null if none.
 
     With counts ``c``, a window's entropy is ``log2(width) - sum(c * log2(c)) / width``.
+    The counts are kept as a string with one character for each ASCII code, of which
+    a step replaces two.
     """
-    codes = F.transform(F.split(value, ""), lambda c: F.ascii(c) + 1)
     start = F.struct(
         F.lit(1).alias("at"),
-        F.array_repeat(F.lit(0), 128).alias("counts"),
+        F.lit(chr(_ZERO) * 128).alias("counts"),
         F.lit(0.0).alias("total"),
         F.lit(None).cast("int").alias("first"),
         F.lit(None).cast("int").alias("last"),
     )
 
-    def move(state: Column, new: Column) -> Column:
+    count = lambda counts, code: F.ascii(F.substring(counts, code, 1)) - _ZERO
+    counted = lambda counts, code, n: F.overlay(counts, F.char(n + _ZERO), code, 1)
+
+    def move(state: Column, codes: Column, least: Column, new: Column) -> Column:
         full = state["at"] > width
-        old = F.when(full, F.element_at(codes, F.greatest(state["at"] - width, F.lit(1))))
-        gained = F.element_at(state["counts"], new)
-        lost = F.element_at(state["counts"], old)
+        old = F.when(full, F.get(codes, state["at"] - width - 1))
+        gained = count(state["counts"], new)
+        lost = count(state["counts"], old)
         change = _plogp(gained + 1) - _plogp(gained) + F.when(full, _plogp(lost - 1) - _plogp(lost)).otherwise(0.0)
         total = state["total"] + F.when(old.eqNullSafe(new), 0.0).otherwise(change)
-        counts = F.transform(
-            state["counts"],
-            lambda c, i: c + F.when(i + 1 == new, 1).otherwise(0) - F.when(i + 1 == old, 1).otherwise(0),
-        )
-        dense = (state["at"] >= width) & (F.log2(F.lit(float(width))) - total / width >= limit)
+        more = counted(state["counts"], new, gained + 1)
+        counts = F.when(old.eqNullSafe(new), state["counts"]).when(full, counted(more, old, lost - 1)).otherwise(more)
+        dense = (state["at"] >= width) & (F.log2(F.lit(float(width))) - total / width >= least)
         return F.struct(
             (state["at"] + 1).alias("at"),
             counts.alias("counts"),
@@ -102,7 +108,10 @@ def _dense_part(value: Column, limit: Column, width: int) -> Column:
             F.when(dense, state["at"]).otherwise(state["last"]).alias("last"),
         )
 
-    return F.aggregate(codes, start, move, lambda s: F.when(s["first"].isNotNull(), F.struct(s["first"], s["last"])))
+    part = lambda s: F.when(s["first"].isNotNull(), F.struct(s["first"], s["last"]))
+    codes = F.transform(F.split(value, ""), lambda c: F.ascii(c) + 1)
+    given = F.struct(codes.alias("codes"), limit.alias("limit"))
+    return bound(given, lambda g: F.aggregate(g["codes"], start, lambda state, new: move(state, g["codes"], g["limit"], new), part))
 
 
 def _dense_spans(text: Column, allowed: Sequence[str], width: int) -> Column:
@@ -139,6 +148,6 @@ def find_secrets(
     )
     assigned = F.filter(_spans(content, ASSIGN), lambda s: F.char_length(F.regexp_extract(s["value"], ASSIGN, 1)) >= MIN_VALUE)
     known = F.concat(tagged(assigned, "assign"), tagged(_spans(content, ACCESS), "access"), tagged(_spans(content, HEX), "hex"))
-    found = docs.select("*", known.alias("__known"), tagged(_dense_spans(content, allowed, width), "entropy").alias("__dense"))
-    apart = F.filter("__dense", lambda d: ~F.exists("__known", lambda k: (k["start"] < d["end"]) & (d["start"] < k["end"])))
-    return found.select(*[c for c in docs.columns if c != name], F.array_sort(F.concat("__known", apart)).alias(name))
+    found = docs.select(F.struct("*").alias("doc"), known.alias("known"), tagged(_dense_spans(content, allowed, width), "entropy").alias("dense"))
+    apart = F.filter("dense", lambda d: ~F.exists("known", lambda k: (k["start"] < d["end"]) & (d["start"] < k["end"])))
+    return found.select(*[F.col("doc")[c].alias(c) for c in docs.columns if c != name], F.array_sort(F.concat("known", apart)).alias(name))
