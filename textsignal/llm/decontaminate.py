@@ -47,7 +47,7 @@ def _spelled_numbers() -> str:
 
 
 _SPELLED = _spelled_numbers()
-_BETWEEN_WORDS = r"(?:[^\p{L}\p{M}\p{Nd}.,]|[.,](?!\p{Nd}))+"
+_BETWEEN_WORDS = r"(?:[^\p{L}\p{M}\p{Nd}.,]|[.,](?!\p{Nd}))++"
 
 
 def _words(text: Column) -> Column:
