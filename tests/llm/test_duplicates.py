@@ -93,6 +93,15 @@ def test_exact_duplicates_and_a_second_delivery(spark, scratch_dir):
     assert reopened.add(_frame(spark, [])).count() == 0
 
 
+def test_a_repeated_delivery_keeps_its_documents(spark, scratch_dir):
+    index = DigestIndex(spark, "digests_delivered_twice", f"{scratch_dir}/index", buckets=2)
+    rows = _frame(spark, [(1, "one"), (2, "ONE"), (3, None), (None, ""), (4, "two"), (4, "two")])
+    first, second = (sorted((r.doc_id or 0, r.keep_id, r.group_size, r.kept) for r in index.add(rows).collect()) for _ in range(2))
+    assert first == second and sum(r[3] for r in first) == 3
+    later = index.add(_frame(spark, [(9, "two"), (1, "one")])).collect()
+    assert sorted((r.doc_id, r.keep_id, r.kept) for r in later) == [(1, 2, False), (9, 4, False)]
+
+
 def test_repeated_lines_match_a_plain_version(spark):
     rng = random.Random(3)
     lines = [f"line {i}" for i in range(12)] + [""]

@@ -45,9 +45,10 @@ class DigestIndex:
 
         Returns ``id_col``, ``keep_id`` (id of the document that stays),
         ``group_size`` (documents of this call with the text), ``kept`` and the
-        SHA-256 ``digest``.  Of equal texts the index's document stays, else the
-        one with the largest id; a null id is the smallest.  Of rows that repeat
-        both id and text exactly one is kept.  Null texts count as empty.
+        SHA-256 ``digest``.  Of equal texts the index's document stays, also where
+        it is delivered again, else the one with the largest id; a null id is the
+        smallest.  Of rows that repeat both id and text exactly one is kept.  Null
+        texts count as empty.
         """
         rows = written(
             docs.select(
@@ -62,16 +63,19 @@ class DigestIndex:
         index = self.spark.table(self.name)
         known = groups.hint("merge").join(index.hint("merge"), "digest").select("digest", F.col("keep_id").alias("known_id"), F.lit(True).alias("known"))
         known = written(known, "known")
+        # The index's own document may come again, as in a rerun of a job that failed later on.
+        own = rows.join(known, "digest").where(F.col("id").eqNullSafe(F.col("known_id"))).groupBy("digest").agg(F.max("row").alias("own_row"))
         fresh = groups.hint("merge").join(index.hint("merge"), "digest", "left_anti")
         fresh = fresh.select("digest", F.col("last.id").alias("keep_id"))
         fresh.repartition(self.buckets, "digest").write.insertInto(self.name)
-        decided = groups.join(known, "digest", "left").select(
+        decided = groups.join(known, "digest", "left").join(own, "digest", "left").select(
             "digest",
             "group_size",
             F.when(F.col("known"), F.col("known_id")).otherwise(F.col("last.id")).alias("keep_id"),
-            F.when(F.col("known").isNull(), F.col("last.row")).alias("keep_row"),
+            F.when(F.col("known"), F.col("own_row")).otherwise(F.col("last.row")).alias("keep_row"),
         )
-        return rows.join(decided, "digest").select(
+        # Read from files, so that Spark can split the rows of a text that very many documents have.
+        return rows.join(written(decided, "decided"), "digest").select(
             F.col("id").alias(id_col),
             "keep_id",
             "group_size",
