@@ -22,6 +22,8 @@ def _pointed(links: DataFrame, larger: bool) -> DataFrame:
     else:
         near = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     lowest = near.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    # Read from files, so that Spark can split the links of a node that has very many.
+    lowest = written(lowest, "lowest-neighbours")
     if larger:
         chosen = near.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
     else:

@@ -54,7 +54,8 @@ def remove_repeated_lines(
     windows = written(windows, "line-windows")
     place = F.struct("id", "row", "at")
     repeated = windows.groupBy("low", "high").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = windows.join(repeated, ["low", "high"]).where(~place.eqNullSafe(F.col("first")))
+    # Read from files, so that Spark can split the windows of a passage that very many documents have.
+    later = windows.join(written(repeated, "repeated-windows"), ["low", "high"]).where(~place.eqNullSafe(F.col("first")))
     starts = later.groupBy("row").agg(F.array_sort(F.collect_set("at")).alias("starts"))
     left = F.when(F.col("starts").isNotNull(), _without(whole, F.col("starts"), width))
     joined = rows.join(starts, "row", "left").select("doc", left.alias("left"))
