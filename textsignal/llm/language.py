@@ -34,10 +34,10 @@ def _is_letter() -> np.ndarray:
     return np.array([chr(c).isalpha() for c in range(0x110000)])
 
 
-@lru_cache(maxsize=100_000)
+@lru_cache(maxsize=20_000)
 def _letter(code: int, dimensions: int) -> np.ndarray:
     signs = np.random.default_rng([SEED, code]).integers(0, 2, dimensions, np.int8)
-    return (2 * signs - 1).astype(np.float32)
+    return 2 * signs - 1
 
 
 def _sequences(text: str) -> np.ndarray:
