@@ -52,6 +52,17 @@ def test_tokens_of_whole_texts(spark):
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+@needs_tokenizer
+def test_texts_cut_among_combining_marks(spark):
+    rng = random.Random(16)
+    marks = ["\u0301", "\u0323", "\u0308", "\u0327", "\u1161", "\u11a8", "\u093e", "\u3099"]
+    texts = ["".join(rng.choices(["a", "e", " ", "\u1100", "\u304b", "\u0915", *marks * 2], k=rng.randint(20, 90))) for _ in range(1500)]
+    library = Tokenizer.from_file(FILE)
+    encoded = bpe.encode(_docs(spark, [*enumerate(texts), (5000, "\u0301" * 50)]), FILE, ["doc_id"], piece_chars=10).collect()
+    assert len(encoded) == len(texts) + 1
+    assert [r.doc_id for r in encoded if r.doc_id < 5000 and r.token_ids != library.encode(texts[r.doc_id], add_special_tokens=False).ids] == []
+
+
 def _words(rng: random.Random, syllables: str, n: int) -> str:
     return " ".join("".join(rng.choices(syllables.split(), k=rng.randint(1, 4))) for _ in range(n))
 

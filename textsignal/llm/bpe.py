@@ -12,10 +12,11 @@ one and remembered, as no token of such a tokenizer spans a space.
 
 from __future__ import annotations
 
+import copy
 import os
 from functools import lru_cache
 from string import punctuation
-from unicodedata import normalize
+from unicodedata import category, normalize
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,9 @@ from textsignal.llm.tables import map_text_batches, map_texts, written
 PIECE_CHARS = 16_384
 WINDOW_CHARS = 32
 SAME_TOKENS = 2
-CHARS_KEPT = 3_000_000
+CHARS_KEPT = 300_000
+# Characters that may combine with the one before them: marks, and the later letters of Korean syllables.
+_COMBINING = r"[\p{M}\x{1160}-\x{11FF}]"
 # All but the apostrophe, which may belong to letters after it.
 _END_MARKS = punctuation.replace("'", "")
 
@@ -42,6 +45,11 @@ def _shared_run(a: np.ndarray, a_at: np.ndarray, b: np.ndarray, b_at: np.ndarray
     return [(x, y) for x, y in same if all((x + k, y + k) in rest for k in range(SAME_TOKENS))]
 
 
+def _combines(character: str) -> bool:
+    """Whether a character may combine with the one before it, as in ``_COMBINING``."""
+    return category(character)[0] == "M" or "\u1160" <= character <= "\u11ff"
+
+
 def _stays_letters(word: str) -> bool:
     """Whether a word is of letters alone, also when normalised; some letters then end in an accent."""
     return normalize("NFC", word).lower().isalpha()
@@ -107,17 +115,22 @@ class Bpe:
         """The ids of ``left + right`` from those of either part."""
         width = WINDOW_CHARS
         while width < max(len(left), len(right)):
-            before, after = left[-width:], right[:width]
+            start, end = max(0, len(left) - width), min(width, len(right))
+            while start and _combines(left[start]):
+                start -= 1
+            while end < len(right) and _combines(right[end]):
+                end += 1
+            before, after = left[start:], right[:end]
             window = self.piece(before + after)
             ends = np.cumsum(self.sizes[window])
             tail = left_ids[-(self._size(before) + 1):]
             tail_at = self._size(before) - np.cumsum(self.sizes[tail][::-1])[::-1]
             head = right_ids[: self._size(after) + 1]
             head_at = np.cumsum(self.sizes[head]) - self._size(after)
-            starts = _shared_run(tail, tail_at, window, ends - self.sizes[window]) if width < len(left) else [(-1, 0)]
-            stops = _shared_run(head, head_at, window, ends - (ends[-1] if len(ends) else 0)) if width < len(right) else [(-1, len(window))]
-            starts = [s for s in starts if s[1] or width >= len(left)]
-            stops = [s for s in stops if s[1] + SAME_TOKENS < len(window) or width >= len(right)]
+            starts = _shared_run(tail, tail_at, window, ends - self.sizes[window]) if start else [(-1, 0)]
+            stops = _shared_run(head, head_at, window, ends - (ends[-1] if len(ends) else 0)) if end < len(right) else [(-1, len(window))]
+            starts = [s for s in starts if s[1] or not start]
+            stops = [s for s in stops if s[1] + SAME_TOKENS < len(window) or end == len(right)]
             if starts and stops and starts[0][1] < stops[-1][1]:
                 (i, at), (j, until) = starts[0], stops[-1]
                 first = left_ids[: len(left_ids) - len(tail) + i] if i >= 0 else left_ids[:0]
@@ -145,6 +158,13 @@ def _loaded(data: str) -> Bpe:
     return Bpe(data)
 
 
+def _for_task(data: str) -> Bpe:
+    """The tokenizer with no words remembered yet, so that they go when the task ends."""
+    bpe = copy.copy(_loaded(data))
+    bpe.words, bpe.known_chars = {}, 0
+    return bpe
+
+
 def encode(docs: DataFrame, tokenizer_file: str, keep: list[str], text: str = "text", piece_chars: int = PIECE_CHARS) -> DataFrame:
     """The columns ``keep`` and the ``token_ids`` of each whole text.
 
@@ -158,11 +178,11 @@ def encode(docs: DataFrame, tokenizer_file: str, keep: list[str], text: str = "t
     ids = StructField("token_ids", ArrayType(IntegerType(), False), False)
 
     def make_pieces():
-        bpe = _loaded(shared.value)
+        bpe = _for_task(shared.value)
         return lambda t: (bpe.piece(t or ""),)
 
     def make_joined():
-        bpe = _loaded(shared.value)
+        bpe = _for_task(shared.value)
 
         def join(parts: pa.ListArray) -> tuple[list[np.ndarray]]:
             pieces = list(zip(parts.values.field("piece").to_pylist(), _lists(parts.values.field("token_ids"))))
@@ -176,7 +196,8 @@ def encode(docs: DataFrame, tokenizer_file: str, keep: list[str], text: str = "t
     long = docs.where(length > piece_chars).select(F.struct(*keep).alias("kept"), F.col(text).alias("text"), F.monotonically_increasing_id().alias("row"))
     halvings = F.ceil(F.log2(F.char_length("text") / F.lit(piece_chars)))
     size = F.ceil(F.char_length("text") / F.pow(F.lit(2), halvings)).cast("int")
-    cut = F.transform(F.sequence(F.lit(0), F.floor((F.char_length("text") - 1) / size).cast("int")), lambda k: F.substring("text", k * size + 1, size))
+    # What may combine with the last character of a piece stays with it.
+    cut = F.regexp_extract_all("text", F.concat(F.lit("(?s).{1,"), size, F.lit(f"}}{_COMBINING}*+")), F.lit(0))
     pieces = written(long.select("kept", "row", F.posexplode(cut).alias("at", "piece")), "pieces")
     encoded = map_texts(pieces, ["kept", "row", "at", "piece"], "piece", [ids], make_pieces)
     parts = F.array_sort(F.collect_list(F.struct("at", "piece", "token_ids")))

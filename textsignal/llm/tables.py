@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -15,6 +16,9 @@ from textsignal.sources.workspace import run_folder, ship_package
 
 TEXTS_AT_ONCE = 128
 BYTES_AT_ONCE = 1 << 20
+# Spark's default of 64 MB for each batch, held by Spark and by Python, is much for an executor of many tasks.
+ARROW_BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -53,6 +57,14 @@ def keyed_by_text(docs: DataFrame, text: str) -> DataFrame:
     return docs.select(key.alias("row"), F.struct("*").alias("doc"))
 
 
+def _give_memory_back() -> None:
+    """Returns freed memory to the system; a worker outlives its task, and what it keeps is missing to later ones."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def map_text_batches(
     docs: DataFrame,
     keep: Sequence[str],
@@ -72,10 +84,15 @@ def map_text_batches(
     ``at_once`` texts are Python objects at a time, and fewer of long ones.  With
     ``even``, an input of few partitions is spread over the cluster; leave it off for
     results of a shuffle, which counting the partitions would compute once more.
+    The session's limit for the bytes of an Arrow batch is lowered to 8 MB.
     """
-    ship_package(docs.sparkSession)
-    source = docs.select(*keep, F.col(text).cast(cast) if cast else F.col(text))
-    kept = source.schema.fields[:-1]
+    spark = docs.sparkSession
+    ship_package(spark)
+    if int(spark.conf.get(_BATCH_SETTING).rstrip("b")) > ARROW_BATCH_BYTES:
+        spark.conf.set(_BATCH_SETTING, f"{ARROW_BATCH_BYTES}b")
+    kept = docs.select(*keep).schema.fields
+    unused_name = "_".join(["text", *(f.name for f in kept)])
+    source = docs.select(*keep, (F.col(text).cast(cast) if cast else F.col(text)).alias(unused_name))
     schema = StructType([*kept, *fields])
     arrow = to_arrow_schema(schema)
 
@@ -90,8 +107,8 @@ def map_text_batches(
                 new = [pa.array(column, arrow.field(len(kept) + i).type) for i, column in enumerate(made)]
                 old = [part.column(i).cast(arrow.field(i).type) for i in range(len(kept))]
                 yield pa.RecordBatch.from_arrays([*old, *new], schema=arrow)
-        # Workers outlive their task; memory they keep is missing to later ones.
-        pa.default_memory_pool().release_unused()
+        work = None
+        _give_memory_back()
 
     return (spread(source) if even else source).mapInArrow(run, schema)
 
