@@ -12,16 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsignal.llm import bpe, decontaminate, jobs, lines, simhash
-from textsignal.llm.tables import keyed_by_text, numbered, written
+from textsignal.llm.tables import numbered, written
 from textsignal.sources.tables import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the quality classifier doesn't reject."""
-    rows = keyed_by_text(docs, "text")
-    scored = jobs.scored_quality(rows.select("row", "doc.doc_id", "doc.text"), read_table(spark, data_dir, "labels"))
-    rejected = written(scored.where(F.col("score") < jobs.GOOD_SCORE).select("row").distinct(), "rejected")
-    return rows.join(rejected, "row", "left_anti").select("doc.*")
+    rows = docs.select("doc_id", "text", F.struct("*").alias("doc"))
+    scored = jobs.scored_quality(rows, read_table(spark, data_dir, "labels"))
+    return scored.where(F.col("score") >= jobs.GOOD_SCORE).select("doc.*")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
