@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "posts", "models", "model_terms", "topic_records", "inbox_files", "vocab",
-    "documents", "embeddings",
+    "documents", "embeddings", "labels", "post_arrivals",
 ]
 
 

@@ -1,13 +1,12 @@
-"""The minimum end-to-end job over the shared documents table.
+"""Jobs over the shared documents table, scored with a small fixed lexicon.
 
-Scores every document with a small fixed lexicon and counts documents per
-label, largest first.  It exercises reading, the null-text filter, native
-scoring, labelling, a partial aggregate and a sort.
+``document_label_summary`` counts documents per label and is the smallest job
+from end to end; ``threshold_report`` measures the lexicon against known labels.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textsignal.operators import reports
@@ -47,3 +46,41 @@ def document_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     scored = classify(docs.filter(F.col("text").isNotNull()), TEST_LEXICON, "text")
     return reports.label_summary(scored)
+
+
+FIRST_PERCENT, LAST_PERCENT = 50, 99
+
+
+def threshold_counts(scored: DataFrame, truth: str) -> DataFrame:
+    """Precision and recall of class 1 at each threshold from 0.50 to 0.99.
+
+    ``scored`` has ``prediction``, ``confidence`` of four decimals and ``truth``, 0 or
+    1.  A row is flagged at every threshold strictly below its confidence.  Rows
+    are counted by the last such threshold, in one pass, and the counts of higher
+    ones are then added up.
+    """
+    spark = scored.sparkSession
+    last = F.ceil(F.col("confidence").cast("decimal(5,4)") * 100) - 1
+    last = F.when((F.col("prediction") == 1) & (last >= FIRST_PERCENT), F.least(last, F.lit(LAST_PERCENT))).cast("int")
+    counted = scored.groupBy(last.alias("last")).agg(F.count("*").alias("n"), F.sum(truth).cast("long").alias("n_true"))
+    steps = spark.range(FIRST_PERCENT, LAST_PERCENT + 1, 1, 1).select(F.col("id").cast("int").alias("last"))
+    # The unflagged rows, too, count as true ones that were missed.
+    bins = steps.unionByName(counted, allowMissingColumns=True).groupBy("last").agg(F.sum("n").alias("n"), F.sum("n_true").alias("n_true"))
+    higher = Window.orderBy(F.desc_nulls_last("last")).rowsBetween(Window.unboundedPreceding, 0)
+    added = lambda c: F.coalesce(F.sum(c).over(higher), F.lit(0))
+    every = F.sum("n_true").over(Window.partitionBy())
+    sums = bins.select("last", added("n").alias("n_flagged"), added("n_true").alias("n_correct"), every.alias("every"))
+    return sums.where("last is not null").select(
+        (F.col("last") / F.lit(100)).cast("decimal(3,2)").alias("threshold"),
+        "n_flagged",
+        "n_correct",
+        F.try_divide("n_correct", "n_flagged").alias("precision"),
+        F.try_divide("n_correct", "every").alias("recall"),
+    )
+
+
+def threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test lexicon against known toxic documents at every threshold."""
+    labels = read_table(spark, data_dir, "labels").where("toxic in (0, 1)").select("doc_id", "toxic")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text").where("text is not null")
+    return threshold_counts(classify(docs.join(labels, "doc_id"), TEST_LEXICON, "text"), "toxic")
