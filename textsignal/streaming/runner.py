@@ -10,8 +10,15 @@ replayed epoch replaces its output instead of adding to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from textsignal.sources.workspace import make_folder
+
+ROWS_PRINTED = 10_000
+# Write options of a folder that is also printed.
+PRINTABLE = {"maxRecordsPerFile": str(ROWS_PRINTED)}
 
 
 def start(
@@ -53,6 +60,28 @@ def finish(*queries: StreamingQuery) -> None:
             raise RuntimeError(f"streaming query {q.name or q.id} failed: {err}")
 
 
+def drain(*queries: StreamingQuery) -> None:
+    """Let endless queries, each fed by those before it, take all there is, then stop them."""
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+
+
+def print_committed(spark: SparkSession, folder: str, schema: str | StructType, *, checkpoint: str, fmt: str = "parquet") -> StreamingQuery:
+    """Prints, untruncated, the rows that another query commits to ``folder``.
+
+    The other query writes with :data:`PRINTABLE`, so a micro-batch of one file
+    has at most that many rows, and the driver never holds more.
+    """
+    make_folder(spark, folder)
+    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).format(fmt).load(folder)
+    console = {"truncate": "false", "numRows": str(ROWS_PRINTED)}
+    return start(rows, checkpoint=checkpoint, fmt="console", options=console, available_now=False)
+
+
 def overwrite_epoch(path: str, fmt: str = "parquet", options: dict | None = None, partition_col: str = "epoch"):
     """A ``foreachBatch`` function writing each epoch to its own partition.
 

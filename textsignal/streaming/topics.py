@@ -24,6 +24,7 @@ from textsignal.functions import scores as S
 from textsignal.operators import records as R
 from textsignal.operators.inference import ModelSpec, classify_with_model
 from textsignal.operators.lexicon import LexiconModel, classify, classify_confident
+from textsignal.sources.latest_rows import APPENDS_PER_VERSION, LatestRows
 from textsignal.sources.topics import RECORD_SCHEMA, Topic, folder_topic, read_topic_stream
 from textsignal.streaming import runner
 from textsignal.streaming.runner import overwrite_epoch
@@ -127,45 +128,31 @@ def copy_topic_job(spark: SparkSession, topic: Topic, out: str, checkpoint: str,
     return runner.start(read_topic_stream(spark, topic), checkpoint=checkpoint, fmt="parquet", path=out, available_now=available_now)
 
 
-def archive_job(
-    spark: SparkSession,
-    topic: Topic,
-    out: str,
-    checkpoint: str,
-    *,
-    console: bool = True,
-    console_checkpoint: str | None = None,
-    available_now: bool = True,
-) -> list[StreamingQuery]:
-    """Raw messages to checkpointed text files, and untruncated to the console.
+def archive_job(spark: SparkSession, topic: Topic, out: str, checkpoint: str, *, console: bool = True) -> list[StreamingQuery]:
+    """Raw messages to checkpointed text files, and untruncated from there to the console.
 
-    Two queries with their own checkpoints; waiting on one does not stop the
-    other.
+    Two endless queries with their own checkpoints; waiting on one does not stop
+    the other.
     """
     messages = decoded(read_topic_stream(spark, topic))
-    queries = []
+    queries = [runner.start(messages, checkpoint=checkpoint, fmt="text", path=out, options=runner.PRINTABLE, available_now=False)]
     if console:
-        queries.append(
-            runner.start(
-                messages,
-                checkpoint=console_checkpoint or f"{checkpoint}-console",
-                fmt="console",
-                options={"truncate": "false", "numRows": str(2**31 - 1)},
-                available_now=available_now,
-            )
-        )
-    queries.append(runner.start(messages, checkpoint=checkpoint, fmt="text", path=out, available_now=available_now))
+        queries.append(runner.print_committed(spark, out, "value string", checkpoint=f"{checkpoint}-console", fmt="text"))
     return queries
 
 
 def throttled_copy_job(
-    spark: SparkSession, topic: Topic, out: str, checkpoint: str, max_records: int = 5, available_now: bool = True
+    spark: SparkSession, topic: Topic, out: str, checkpoint: str, max_records: int = 5, interval: str | None = None
 ) -> StreamingQuery:
     """``partition, offset, value`` of each record with at most ``max_records``
     records per micro-batch; each epoch lands in its own ``epoch=<n>``
-    partition, so the bound can be checked afterwards."""
+    partition, so the bound can be checked afterwards.
+
+    With an ``interval`` such as ``5 seconds`` micro-batches are triggered at this
+    pace and the query runs until it is stopped; without, it ends with the topic.
+    """
     stream = read_topic_stream(spark, topic, max_records_per_trigger=max_records).select("partition", "offset", "value")
-    return runner.start(stream, checkpoint=checkpoint, foreach_batch=overwrite_epoch(out), available_now=available_now)
+    return runner.start(stream, checkpoint=checkpoint, foreach_batch=overwrite_epoch(out), available_now=not interval, processing_time=interval)
 
 
 def score_topic_job(
@@ -179,26 +166,17 @@ def score_topic_job(
     ]
 
 
-def fanout_job(
-    spark: SparkSession, topic: Topic, model: LexiconModel, out: str, checkpoint: str, available_now: bool = True
-) -> list[StreamingQuery]:
+def fanout_job(spark: SparkSession, topic: Topic, model: LexiconModel | ModelSpec, out: str, checkpoint: str) -> list[StreamingQuery]:
     """One scored stream to a Parquet folder and to the console.
 
-    The two queries run together, each with its own checkpoint.
+    The console follows what the folder has committed, so each record is scored
+    once for both.  The two endless queries have their own checkpoints; waiting on
+    one does not stop the other, and either can be restarted alone.
     """
     scored, _ = score_envelopes(read_topic_stream(spark, topic), model)
     scored = scored.select(*SCORED_ENVELOPE_COLUMNS)
-    folder_q = runner.start(
-        scored, checkpoint=f"{checkpoint}/folder", fmt="parquet", path=out, available_now=available_now
-    )
-    console_q = runner.start(
-        scored,
-        checkpoint=f"{checkpoint}/console",
-        fmt="console",
-        options={"truncate": "false", "numRows": str(2**31 - 1)},
-        available_now=available_now,
-    )
-    return [folder_q, console_q]
+    folder = runner.start(scored, checkpoint=f"{checkpoint}/folder", fmt="parquet", path=out, options=runner.PRINTABLE, available_now=False)
+    return [folder, runner.print_committed(spark, out, scored.schema, checkpoint=f"{checkpoint}/console")]
 
 
 def label_counts_job(
@@ -215,38 +193,29 @@ def label_counts_job(
 
 
 def upsert_job(
-    spark: SparkSession, topic: Topic, model: LexiconModel, out: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession,
+    topic: Topic,
+    model: LexiconModel,
+    out: str,
+    checkpoint: str,
+    available_now: bool = True,
+    appends_per_version: int = APPENDS_PER_VERSION,
 ) -> StreamingQuery:
     """Merge scored envelopes into a table keyed by id, latest record winning.
 
-    Each micro-batch is reduced to one row per id (the greatest partition and
-    offset) and written to its own epoch partition, overwriting on replay.
-    :func:`read_upserted` resolves the table: per id, the row with the
-    greatest ``(partition, offset)`` over all epochs.  Replays, resent
-    messages, restarts and full re-reads leave the resolved table unchanged.
+    :func:`read_upserted` gives, per id, the row with the greatest ``(partition,
+    offset)``.  Replays, resent messages, restarts and full re-reads leave the
+    table unchanged.
     """
     scored, _ = score_envelopes(read_topic_stream(spark, topic), model)
     rows = scored.select(*SCORED_ENVELOPE_COLUMNS, "partition", "offset")
-    write_epoch = overwrite_epoch(out)
-
-    def merge(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(latest_per_id(batch), epoch_id)
-
-    return runner.start(rows, checkpoint=checkpoint, foreach_batch=merge, available_now=available_now)
-
-
-def latest_per_id(rows: DataFrame) -> DataFrame:
-    """One row per id: the one with the greatest (partition, offset)."""
-    cols = [c for c in rows.columns if c != "id"]
-    order = F.struct("partition", "offset")
-    best = rows.groupBy("id").agg(F.max_by(F.struct(*cols), order).alias("_row"))
-    return best.select("id", *[F.col(f"_row.{c}").alias(c) for c in cols])
+    table = LatestRows(spark, out, appends_per_version)
+    return runner.start(rows, checkpoint=checkpoint, foreach_batch=lambda batch, _: table.append(batch), available_now=available_now)
 
 
 def read_upserted(spark: SparkSession, out: str) -> DataFrame:
-    """The resolved predictions table of :func:`upsert_job`."""
-    log = spark.read.parquet(out).drop("epoch")
-    return latest_per_id(log).select(*SCORED_ENVELOPE_COLUMNS, "partition", "offset")
+    """The predictions table of :func:`upsert_job`."""
+    return LatestRows(spark, out).read()
 
 
 def alerts_job(
@@ -363,27 +332,28 @@ def archive_topic(spark: SparkSession, data_dir: str, topic: str = ROW_TOPIC) ->
     """Raw messages archived to text files (and the console); returns the
     committed lines."""
     base = _folders(spark, "archive")
-    runner.finish(*archive_job(spark, records_topic(data_dir, topic), f"{base}/text", f"{base}/checkpoint"))
+    runner.drain(*archive_job(spark, records_topic(data_dir, topic), f"{base}/text", f"{base}/checkpoint"))
     return spark.read.text(f"{base}/text").select(F.col("value").alias("message"))
 
 
 def text_sink(spark: SparkSession, data_dir: str, topic: str = ROW_TOPIC) -> DataFrame:
     """Messages appended to a text folder with a checkpoint; returns its lines."""
     base = _folders(spark, "text-sink")
-    runner.finish(*archive_job(spark, records_topic(data_dir, topic), f"{base}/text", f"{base}/checkpoint", console=False))
+    runner.drain(*archive_job(spark, records_topic(data_dir, topic), f"{base}/text", f"{base}/checkpoint", console=False))
     return spark.read.text(f"{base}/text")
 
 
 def console_sink(spark: SparkSession, data_dir: str, topic: str = ROW_TOPIC) -> DataFrame:
-    """Prints every micro-batch of a topic's messages untruncated; returns
-    the printed messages."""
+    """Prints a topic's messages untruncated; returns the printed messages.
+
+    They pass through a folder, from which the console takes a bounded number at a
+    time.
+    """
     base = _folders(spark, "console")
     messages = decoded(read_topic_stream(spark, records_topic(data_dir, topic)))
-    q = runner.start(messages, checkpoint=f"{base}/checkpoint", fmt="console", options={"truncate": "false", "numRows": str(2**31 - 1)})
-    runner.finish(q)
-    from textsignal.sources.topics import read_topic
-
-    return decoded(read_topic(spark, records_topic(data_dir, topic)))
+    spool = runner.start(messages, checkpoint=f"{base}/checkpoint", fmt="parquet", path=f"{base}/messages", options=runner.PRINTABLE, available_now=False)
+    runner.drain(spool, runner.print_committed(spark, f"{base}/messages", messages.schema, checkpoint=f"{base}/console"))
+    return spark.read.schema(messages.schema).parquet(f"{base}/messages")
 
 
 def score_topic_stream(spark: SparkSession, data_dir: str, topic: str = ENVELOPE_TOPIC, model_name: str = "lex-disaster-v2") -> DataFrame:
@@ -398,7 +368,7 @@ def score_topic_stream(spark: SparkSession, data_dir: str, topic: str = ENVELOPE
 def stream_fanout(spark: SparkSession, data_dir: str, topic: str = ENVELOPE_TOPIC, model_name: str = "lex-disaster-v2") -> DataFrame:
     """One scored stream feeding a folder and the console; returns the folder."""
     base = _folders(spark, "fanout")
-    runner.finish(*fanout_job(spark, records_topic(data_dir, topic), _model(spark, data_dir, model_name), f"{base}/scored", f"{base}/checkpoint"))
+    runner.drain(*fanout_job(spark, records_topic(data_dir, topic), _model(spark, data_dir, model_name), f"{base}/scored", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/scored").select(*SCORED_ENVELOPE_COLUMNS)
 
 
