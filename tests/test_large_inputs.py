@@ -69,7 +69,7 @@ def test_text_after_the_object_is_malformed(spark):
     values = ['{"id":1,"text":"a"}', ' {"id":1} \n', '{"id":1,"text":"a"} junk', '{"id":1},{"id":2}', '{"id":1}]', '[{"id":1}]', "", "{bad"]
     rows = spark.createDataFrame([(v,) for v in values], "value string").withColumn("value", F.col("value").cast("binary"))
     parsed = M.parse_envelope("value")
-    found = [r.id for r in rows.select(parsed.fields["id"].alias("id")).collect()]
+    found = [r.id for r in rows.select(parsed["id"].alias("id")).collect()]
     assert found == [1, 1] + [None] * 6
 
 

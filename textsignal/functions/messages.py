@@ -19,11 +19,15 @@ field of the wrong JSON type or a required field missing).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from textsignal.functions.binding import bound
+
 REASON_NULL = "null"
 REASON_NOT_UTF8 = "not_utf8"
 REASON_NOT_OBJECT = "not_object"
@@ -59,77 +63,59 @@ def _is_number(t: Column) -> Column:
     return t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
 
 
-@dataclass(frozen=True)
-class Parsed:
-    """Columns of a decoded message; ``fields`` maps names to typed values."""
+def _decoded(value: Column, texts: tuple[str, ...], others: Callable[[Column], dict[str, tuple[Column, Column]]]) -> Column:
+    """A struct of ``reason`` and the fields' values, for which the message is parsed once.
+
+    ``texts`` must be strings, null or absent.  ``others`` gives, for each other field,
+    whether it is wrong and its value.  A message with a reason has null values.
+    """
+    utf8 = F.is_valid_utf8(value)
+    closed = F.rtrim(value.cast("string"), F.lit(" \t\r\n")).endswith("}")
+    # The parser stops after the first value, so it gets the message as the only
+    # element of a list: text after the object then breaks the list.
+    listed = F.when(utf8 & closed, F.try_parse_json(F.concat(F.lit("["), value.cast("string"), F.lit("]"))))
+    only = lambda v: F.when(F.try_variant_get(v, "$[1]", "variant").isNull(), F.try_variant_get(v, "$[0]", "variant"))
+
+    def checked(v: Column) -> Column:
+        text = {f: (~_json_type(v, f).isin(_STRING, _NULL), F.when(_json_type(v, f) == _STRING, F.try_variant_get(v, f"$.{f}", "string"))) for f in texts}
+        fields = others(v) | text
+        bad = reduce(or_, (F.coalesce(wrong, F.lit(False)) for wrong, _ in fields.values()))
+        reason = (
+            F.when(value.isNull(), F.lit(REASON_NULL))
+            .when(~utf8, F.lit(REASON_NOT_UTF8))
+            .when(~F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)), F.lit(REASON_NOT_OBJECT))
+            .when(bad, F.lit(REASON_BAD_FIELD))
+        )
+        found = F.struct(reason.alias("reason"), *[given.alias(name) for name, (_, given) in fields.items()])
+        accepted = lambda m, name: F.when(m["reason"].isNull(), m[name]).alias(name)
+        return bound(found, lambda m: F.struct(m["reason"].alias("reason"), *[accepted(m, name) for name in fields]))
+
+    return bound(bound(listed, only), checked)
+
+
+def parse_envelope(value: str | Column) -> Column:
+    """Decode an envelope to a struct of ``reason, id, timestamp, text``.
+
+    ``id`` must be a JSON integer, ``text`` a string or null if present;
+    ``timestamp`` is read when it is a number.  Other fields are ignored.
+    Rejected values have a reason and null fields.
+    """
 
-    reason: Column
-    fields: dict[str, Column]
+    def others(v: Column) -> dict[str, tuple[Column, Column]]:
+        wrong_id = F.coalesce(_json_type(v, "id") != _INTEGER, F.lit(True))
+        timestamp = F.when(_is_number(_json_type(v, "timestamp")), F.try_variant_get(v, "$.timestamp", "double"))
+        return {"id": (wrong_id, F.try_variant_get(v, "$.id", "bigint")), "timestamp": (F.lit(False), timestamp)}
 
-    @property
-    def corrupt(self) -> Column:
-        return self.reason.isNotNull()
+    return _decoded(_col(value), ("text",), others)
 
 
-def _json_object(value: Column) -> tuple[Column, Column]:
-    """The parsed variant and a reason for values that are not JSON objects.
+def parse_row_message(value: str | Column, fields: tuple[str, ...] = ROW_MESSAGE_FIELDS) -> Column:
+    """Decode a row message to a struct of ``reason`` and the named fields.
 
-    The parser stops after the first value, so it gets the message as the only
-    element of a list: text after the object then breaks the list.
+    Each field must be a string, null or absent; other fields are ignored.  An
+    absent field is null and the empty string stays empty.
     """
-    utf8 = F.is_valid_utf8(value)
-    closed = F.rtrim(value.cast("string"), F.lit(" \t\r\n")).endswith("}")
-    wrapped = F.when(utf8 & closed, F.try_parse_json(F.concat(F.lit("["), value.cast("string"), F.lit("]"))))
-    v = F.when(F.try_variant_get(wrapped, "$[1]", "variant").isNull(), F.try_variant_get(wrapped, "$[0]", "variant"))
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    reason = (
-        F.when(value.isNull(), F.lit(REASON_NULL))
-        .when(~utf8, F.lit(REASON_NOT_UTF8))
-        .when(~is_object, F.lit(REASON_NOT_OBJECT))
-    )
-    return v, reason
-
-
-def parse_envelope(value: str | Column) -> Parsed:
-    """Decode an envelope: ``id`` must be a JSON integer, ``text`` a string or
-    null if present; ``timestamp`` is read when it is a number.  Other fields
-    are ignored.  Rejected values give null fields."""
-    raw = _col(value)
-    v, not_object = _json_object(raw)
-    id_type = _json_type(v, "id")
-    text_type = _json_type(v, "text")
-    ts_type = _json_type(v, "timestamp")
-    bad = (
-        F.coalesce(id_type != _INTEGER, F.lit(True))
-        | F.coalesce(~text_type.isin(_STRING, _NULL), F.lit(False))
-    )
-    reason = F.coalesce(not_object, F.when(bad, F.lit(REASON_BAD_FIELD)))
-    ok = reason.isNull()
-    fields = {
-        "id": F.when(ok, F.try_variant_get(v, "$.id", "bigint")),
-        "text": F.when(ok & (text_type == _STRING), F.try_variant_get(v, "$.text", "string")),
-        "timestamp": F.when(ok & _is_number(ts_type), F.try_variant_get(v, "$.timestamp", "double")),
-    }
-    return Parsed(reason, fields)
-
-
-def parse_row_message(value: str | Column, fields: tuple[str, ...] = ROW_MESSAGE_FIELDS) -> Parsed:
-    """Decode a row message: each named field must be a string, null or
-    absent; other fields are ignored.  An absent field is null and the empty
-    string stays empty."""
-    raw = _col(value)
-    v, not_object = _json_object(raw)
-    types = {f: _json_type(v, f) for f in fields}
-    bad = F.lit(False)
-    for t in types.values():
-        bad = bad | F.coalesce(~t.isin(_STRING, _NULL), F.lit(False))
-    reason = F.coalesce(not_object, F.when(bad, F.lit(REASON_BAD_FIELD)))
-    ok = reason.isNull()
-    out = {
-        f: F.when(ok & (types[f] == _STRING), F.try_variant_get(v, f"$.{f}", "string"))
-        for f in fields
-    }
-    return Parsed(reason, out)
+    return _decoded(_col(value), tuple(fields), lambda v: {})
 
 
 def iso_timestamp(ts: str | Column) -> Column:

@@ -8,7 +8,7 @@ column, while a resent message is a new record with the same key and value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
@@ -58,18 +58,20 @@ def duplicate_messages(records: DataFrame) -> DataFrame:
     return grouped.filter(F.col("copies") >= 2)
 
 
+def _with_fields(records: DataFrame, message: Column, fields: tuple[str, ...], keep: tuple[str, ...]) -> DataFrame:
+    """The columns ``keep``, the decoded fields, ``corrupt`` and ``reason``."""
+    # Decoded in a projection of its own, so that it happens once for all fields.
+    decoded = records.select(*keep, message.alias("_message"))
+    reason = F.col("_message.reason")
+    return decoded.select(*keep, *[F.col("_message")[f].alias(f) for f in fields], reason.isNotNull().alias("corrupt"), reason.alias("reason"))
+
+
 def parse_envelopes(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Envelope records decoded into ``id, text, timestamp`` and ``corrupt``.
 
     Also carries the ``reason`` of rejected rows.
     """
-    p = M.parse_envelope("value")
-    return records.select(
-        *keep,
-        *[c.alias(n) for n, c in p.fields.items()],
-        p.corrupt.alias("corrupt"),
-        p.reason.alias("reason"),
-    )
+    return _with_fields(records, M.parse_envelope("value"), M.ENVELOPE_FIELDS, keep)
 
 
 def parse_row_messages(
@@ -78,13 +80,7 @@ def parse_row_messages(
     keep: tuple[str, ...] = ("partition", "offset"),
 ) -> DataFrame:
     """Row-message records decoded into string fields and ``corrupt``."""
-    p = M.parse_row_message("value", fields)
-    return records.select(
-        *keep,
-        *[c.alias(n) for n, c in p.fields.items()],
-        p.corrupt.alias("corrupt"),
-        p.reason.alias("reason"),
-    )
+    return _with_fields(records, M.parse_row_message("value", fields), fields, keep)
 
 
 def rejects(records: DataFrame, topic_kinds: dict[str, str]) -> DataFrame:
@@ -93,8 +89,8 @@ def rejects(records: DataFrame, topic_kinds: dict[str, str]) -> DataFrame:
     ``topic_kinds`` maps a topic to ``"envelope"`` or ``"row"``.  Records of
     other topics are ignored.
     """
-    env = M.parse_envelope("value").reason
-    row = M.parse_row_message("value").reason
+    env = M.parse_envelope("value")["reason"]
+    row = M.parse_row_message("value")["reason"]
     reason = None
     for topic, kind in topic_kinds.items():
         r = env if kind == "envelope" else row
@@ -113,8 +109,8 @@ def partition_quality(records: DataFrame, topic_kinds: dict[str, str]) -> DataFr
     One pass over distinct records plus one over deliveries, both partial
     aggregates, so a partition holding most records is folded map-side.
     """
-    env = M.parse_envelope("value").reason
-    row = M.parse_row_message("value").reason
+    env = M.parse_envelope("value")["reason"]
+    row = M.parse_row_message("value")["reason"]
     reason = F.lit(None).cast("string")
     for topic, kind in topic_kinds.items():
         reason = F.when(F.col("topic") == topic, env if kind == "envelope" else row).otherwise(reason)
