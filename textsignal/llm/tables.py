@@ -6,13 +6,14 @@ import ctypes
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from textsignal.operators.partitioning import spread
-from textsignal.sources.workspace import run_folder, ship_package
+from textsignal.sources.workspace import ship_package
+from textsignal.sources.workspace import stored as written
 
 TEXTS_AT_ONCE = 128
 BYTES_AT_ONCE = 1 << 20
@@ -21,21 +22,6 @@ ARROW_BATCH_BYTES = 8 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df``, computed once into a new folder of the shared work space.
-
-    Later reads need no recomputation, also after an executor is lost.
-    """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def numbered(docs: DataFrame, name: str) -> DataFrame:
     """The rows of ``docs`` as ``(row, doc)``, written once.
 
