@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textsignal.functions import scores as S
+from textsignal.functions.binding import bound
 from textsignal.functions.text import is_blank, letter_tokens
 
 # A map lookup scans its keys, so the terms are dealt over maps of about this many.
@@ -143,6 +144,20 @@ def score_tokens(all_tokens: str | Column, model: LexiconModel) -> Column:
     return bias + total
 
 
+def term_hits(all_tokens: str | Column, model: LexiconModel) -> Column:
+    """The model's terms among the tokens that count, as ``term, weight, n``."""
+    toks = F.col(all_tokens) if isinstance(all_tokens, str) else all_tokens
+    weight = _weight_lookup(model.terms or (("", 0.0),))
+    known = F.filter(F.slice(toks, 1, int(model.max_tokens)), lambda t: weight(t).isNotNull())
+    return bound(
+        known,
+        lambda found: F.transform(
+            F.array_distinct(found),
+            lambda t: F.struct(t.alias("term"), weight(t).alias("weight"), F.size(F.filter(found, lambda other: other == t)).alias("n")),
+        ),
+    )
+
+
 def finish_scores(
     df: DataFrame,
     z_col: str,

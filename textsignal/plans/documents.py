@@ -1,7 +1,8 @@
 """Jobs over the shared documents table, scored with a small fixed lexicon.
 
 ``document_label_summary`` counts documents per label and is the smallest job
-from end to end; ``threshold_report`` measures the lexicon against known labels.
+from end to end; ``threshold_report`` measures the lexicon against known labels,
+and ``calibrate_confidence`` turns its scores into probabilities that hold on them.
 """
 
 from __future__ import annotations
@@ -9,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from textsignal.functions.text import is_blank
 from textsignal.operators import reports
-from textsignal.operators.lexicon import classify, lexicon_from_weights
+from textsignal.operators.calibration import calibrated, fit_steps
+from textsignal.operators.lexicon import classify, lexicon_from_weights, lexicon_score
 from textsignal.sources.tables import read_table
 
 # The fixed test lexicon: ten words and their weights (multiples of 1/16, so
@@ -79,8 +82,24 @@ def threshold_counts(scored: DataFrame, truth: str) -> DataFrame:
     )
 
 
+def _toxic_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where("toxic in (0, 1)").select("doc_id", "toxic")
+
+
 def threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test lexicon against known toxic documents at every threshold."""
-    labels = read_table(spark, data_dir, "labels").where("toxic in (0, 1)").select("doc_id", "toxic")
+    labels = _toxic_labels(spark, data_dir)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text").where("text is not null")
     return threshold_counts(classify(docs.join(labels, "doc_id"), TEST_LEXICON, "text"), "toxic")
+
+
+def calibrate_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with the test lexicon's score for class 1 and the share of toxic ones that it stands for.
+
+    The share is fitted to the labelled documents and never falls as the score
+    rises; it is null if no document has a label.  Blank texts are left out.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text").where(~is_blank("text"))
+    scored = docs.select("doc_id", lexicon_score("text", TEST_LEXICON).alias("z"))
+    steps = fit_steps(scored.join(_toxic_labels(spark, data_dir), "doc_id"), "z", "toxic")
+    return scored.select("doc_id", (1 / (1 + F.exp(-F.col("z")))).alias("score"), calibrated(F.col("z"), steps).alias("calibrated"))

@@ -42,7 +42,7 @@ def _scored(model: str) -> str:
            CASE WHEN blank THEN 'blank' ELSE 'ok' END AS status,
            CASE WHEN NOT blank AND z > 0 THEN (SELECT positive_label FROM m)
                 ELSE (SELECT negative_label FROM m) END AS disaster_label,
-           (SELECT threshold FROM m) AS threshold
+           (SELECT threshold FROM m) AS threshold, z
     FROM z
     """
 
