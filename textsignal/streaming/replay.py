@@ -9,7 +9,6 @@ statistics find without reading the rest.
 from __future__ import annotations
 
 import math
-import threading
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,15 +46,9 @@ def replay(records: DataFrame, model: LexiconModel, folder: str, records_per_bat
     batches = math.ceil(total / size)
     parsed = R.parse_envelopes(numbered.withColumnRenamed("timestamp", "recorded_at"), keep=("row_no", "recorded_at"))
     scored = classify(parsed, model, "text")
-    ended, started = threading.Event(), [-math.inf]
 
-    def run(_: DataFrame, batch: int) -> None:
-        if batch >= batches:
-            ended.set()
-            return
-        # A trigger interval alone is kept to the clock's multiples of it, so the first pause could be shorter.
-        time.sleep(max(0.0, started[0] + pause_seconds - time.monotonic()))
-        started[0], began = time.monotonic(), time.time_ns() // 1000
+    def run(batch: int) -> None:
+        began = time.time_ns() // 1000
         own = scored.where((F.col("row_no") >= batch * size) & (F.col("row_no") < (batch + 1) * size))
         log = own.agg(
             F.count("*").alias("n_records"),
@@ -66,16 +59,8 @@ def replay(records: DataFrame, model: LexiconModel, folder: str, records_per_bat
             F.timestamp_micros(F.lit(began)).alias("started_at"),
         )
         log.write.mode("overwrite").parquet(f"{folder}/log/batch_id={batch + 1}")
-        if batch + 1 == batches:
-            ended.set()
 
-    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load()
-    query = runner.start(ticks, checkpoint=f"{folder}/checkpoint", foreach_batch=run, available_now=False, processing_time=f"{pause_seconds} seconds")
-    while query.isActive and not ended.wait(0.1):
-        pass
-    query.stop()
-    if not ended.is_set():
-        raise RuntimeError(f"the replay failed: {query.exception()}")
+    runner.run_steps(spark, batches, run, checkpoint=f"{folder}/checkpoint", pause_seconds=pause_seconds)
     return spark.read.schema(LOG_SCHEMA).parquet(f"{folder}/log").select("batch_id", *[c.split()[0] for c in LOG_SCHEMA.split(", ")[1:]])
 
 

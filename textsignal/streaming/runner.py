@@ -10,6 +10,11 @@ replayed epoch replaces its output instead of adding to it.
 
 from __future__ import annotations
 
+import math
+import threading
+import time
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -82,6 +87,32 @@ def print_committed(spark: SparkSession, folder: str, schema: str | StructType,
     return start(rows, checkpoint=checkpoint, fmt="console", options=console, available_now=False)
 
 
+def run_steps(spark: SparkSession, steps: int, run: Callable[[int], None], *, checkpoint: str, pause_seconds: float = 0) -> None:
+    """Calls ``run`` for each step from 0 in a micro-batch of its own, at least ``pause_seconds`` apart.
+
+    A restart with the same checkpoint goes on after the last step that ended; one
+    that was cut short runs again, so steps replace what they wrote before.
+    """
+    ended, started = threading.Event(), [-math.inf]
+
+    def step(_: DataFrame, batch: int) -> None:
+        if batch < steps:
+            # A trigger interval alone is kept to the clock's multiples of it, so the first pause could be shorter.
+            time.sleep(max(0.0, started[0] + pause_seconds - time.monotonic()))
+            started[0] = time.monotonic()
+            run(batch)
+        if batch + 1 >= steps:
+            ended.set()
+
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load()
+    query = start(ticks, checkpoint=checkpoint, foreach_batch=step, available_now=False, processing_time=f"{pause_seconds} seconds")
+    while query.isActive and not ended.wait(0.1):
+        pass
+    query.stop()
+    if not ended.is_set():
+        raise RuntimeError(f"a step failed: {query.exception()}")
+
+
 def overwrite_epoch(path: str, fmt: str = "parquet", options: dict | None = None, partition_col: str = "epoch"):
     """A ``foreachBatch`` function writing each epoch to its own partition.
 
