@@ -45,6 +45,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, as Spark reports those of files it reads."""
+    given = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return given.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(given).toString()
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df``, computed once into a new folder of the shared work space.
 

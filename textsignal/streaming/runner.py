@@ -11,7 +11,6 @@ replayed epoch replaces its output instead of adding to it.
 from __future__ import annotations
 
 import math
-import threading
 import time
 from collections.abc import Callable
 
@@ -93,7 +92,7 @@ def run_steps(spark: SparkSession, steps: int, run: Callable[[int], None], *, ch
     A restart with the same checkpoint goes on after the last step that ended; one
     that was cut short runs again, so steps replace what they wrote before.
     """
-    ended, started = threading.Event(), [-math.inf]
+    started = [-math.inf]
 
     def step(_: DataFrame, batch: int) -> None:
         if batch < steps:
@@ -101,15 +100,15 @@ def run_steps(spark: SparkSession, steps: int, run: Callable[[int], None], *, ch
             time.sleep(max(0.0, started[0] + pause_seconds - time.monotonic()))
             started[0] = time.monotonic()
             run(batch)
-        if batch + 1 >= steps:
-            ended.set()
 
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load()
     query = start(ticks, checkpoint=checkpoint, foreach_batch=step, available_now=False, processing_time=f"{pause_seconds} seconds")
-    while query.isActive and not ended.wait(0.1):
-        pass
+    # Progress is reported once a step is in the checkpoint, so a restart does not run it again.
+    ended = lambda: (query.lastProgress or {"batchId": -1})["batchId"] >= steps - 1
+    while query.isActive and not ended():
+        time.sleep(0.05)
     query.stop()
-    if not ended.is_set():
+    if not ended():
         raise RuntimeError(f"a step failed: {query.exception()}")
 
 
