@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows numbered by one window task.
-ROWS_PER_BUCKET = 1_000_000
+ROWS_PER_BUCKET = 100_000
 # Upper bound on buckets, which also bounds the broadcast offset table.
 MAX_BUCKETS = 100_000
 # Prefixes and pages up to this many rows use a top-k sort instead of
