@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from collections import Counter
@@ -13,7 +14,7 @@ from textsignal.operators.inference import ModelSpec
 from textsignal.plans import posts as P
 from textsignal.plans import topics as T
 from textsignal.sources.latest_rows import LatestRows
-from textsignal.sources.topics import folder_topic
+from textsignal.sources.topics import Topic, folder_topic
 from textsignal.streaming import runner
 from textsignal.streaming import topics as S
 from textsignal.streaming.replay import paced_topic_replay, replay
@@ -55,6 +56,24 @@ def test_sinks_hold_every_message(spark, sf0001):
     assert Counter(r.message for r in T.decode_message(spark, sf0001).collect()) >= Counter(values)
 
 
+def _printed(capsys) -> list[dict]:
+    return [json.loads(line) for line in capsys.readouterr().out.splitlines() if line.startswith("{")]
+
+
+def _topic_with_a_long_message(spark, folder: str) -> tuple[Topic, list[str]]:
+    """Messages made up for the test, one of them far longer than the others."""
+    texts = [f"text {i}\tä" for i in range(200)] + ["long " * 4000]
+    rows = [(None, json.dumps({"id": i, "text": t}).encode(), "made", 0, i, None, 0) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, S.RECORD_SCHEMA).coalesce(1).write.parquet(folder)
+    return folder_topic(folder, "made"), texts
+
+
+def test_an_archived_topic_is_printed_whole_and_without_padding(spark, scratch_dir, capsys):
+    topic, texts = _topic_with_a_long_message(spark, f"{scratch_dir}/topic")
+    runner.drain(*S.archive_job(spark, topic, f"{scratch_dir}/text", f"{scratch_dir}/checkpoint"))
+    assert sorted(json.loads(r["value"])["text"] for r in _printed(capsys)) == sorted(texts)
+
+
 def test_stream_fanout_equals_the_scored_stream(spark, sf0001):
     rows = lambda df: Counter(tuple(r) for r in df.select(*S.SCORED_ENVELOPE_COLUMNS).collect())
     scored, _ = S.score_envelopes(T.topic_records(spark, sf0001, S.ENVELOPE_TOPIC), P.lexicon(spark, sf0001, "lex-disaster-v2"))
