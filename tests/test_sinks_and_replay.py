@@ -74,6 +74,12 @@ def test_an_archived_topic_is_printed_whole_and_without_padding(spark, scratch_d
     assert sorted(json.loads(r["value"])["text"] for r in _printed(capsys)) == sorted(texts)
 
 
+def test_a_console_prints_each_message_once_without_padding(spark, scratch_dir, capsys):
+    topic, texts = _topic_with_a_long_message(spark, f"{scratch_dir}/topic_records.parquet")
+    S.console_sink(spark, scratch_dir, topic.name)
+    assert sorted(json.loads(r["message"])["text"] for r in _printed(capsys)) == sorted(texts)
+
+
 def test_stream_fanout_equals_the_scored_stream(spark, sf0001):
     rows = lambda df: Counter(tuple(r) for r in df.select(*S.SCORED_ENVELOPE_COLUMNS).collect())
     scored, _ = S.score_envelopes(T.topic_records(spark, sf0001, S.ENVELOPE_TOPIC), P.lexicon(spark, sf0001, "lex-disaster-v2"))
