@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from textsignal.operators.inference import ModelSpec
+from textsignal.operators.lexicon import lexicon_from_weights
 from textsignal.plans import posts as P
 from textsignal.plans import topics as T
 from textsignal.sources.latest_rows import LatestRows
@@ -80,6 +81,15 @@ def test_a_console_prints_each_message_once_without_padding(spark, scratch_dir,
     assert sorted(json.loads(r["message"])["text"] for r in _printed(capsys)) == sorted(texts)
 
 
+def test_a_fanout_prints_its_scored_rows_without_padding(spark, scratch_dir, capsys):
+    topic, texts = _topic_with_a_long_message(spark, f"{scratch_dir}/topic")
+    model = lexicon_from_weights({"long": 1.0}, bias=-1.0, max_tokens=10)
+    runner.drain(*S.fanout_job(spark, topic, model, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint"))
+    printed = sorted(_printed(capsys), key=lambda r: r["id"])
+    assert [r["text"] for r in printed] == texts
+    assert [r["prediction"] for r in printed] == [0] * 200 + [1]
+
+
 def test_stream_fanout_equals_the_scored_stream(spark, sf0001):
     rows = lambda df: Counter(tuple(r) for r in df.select(*S.SCORED_ENVELOPE_COLUMNS).collect())
     scored, _ = S.score_envelopes(T.topic_records(spark, sf0001, S.ENVELOPE_TOPIC), P.lexicon(spark, sf0001, "lex-disaster-v2"))
