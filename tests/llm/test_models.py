@@ -38,6 +38,19 @@ def test_joined_pieces_equal_the_whole():
         assert coder.join(a, coder.piece(a), b, coder.piece(b)).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+@needs_tokenizer
+def test_words_of_a_large_vocabulary_are_encoded_once(monkeypatch):
+    with open(FILE, encoding="utf-8") as file:
+        coder = bpe.Bpe(file.read())
+    letters = "abcdefghijklmnop"
+    words = ["".join(letters[i >> shift & 15] for shift in (0, 4, 8, 12)) + "ation" for i in range(60_000)]
+    texts = [" ".join(words[i::20]) for i in range(20)]
+    first = [coder.piece(text).tolist() for text in texts]
+    monkeypatch.setattr(coder, "_learn", lambda new: pytest.fail(f"{len(new)} words are encoded again"))
+    assert [coder.piece(text).tolist() for text in texts] == first
+    assert first[0] == Tokenizer.from_file(FILE).encode(texts[0], add_special_tokens=False).ids
+
+
 @needs_tokenizer
 def test_tokens_of_whole_texts(spark):
     rng = random.Random(6)

@@ -30,7 +30,8 @@ from textsignal.llm.tables import map_text_batches, map_texts, written
 PIECE_CHARS = 16_384
 WINDOW_CHARS = 32
 SAME_TOKENS = 2
-CHARS_KEPT = 300_000
+# Of the words that a task remembers; about 40 MB with their tokens.
+CHARS_KEPT = 2_000_000
 # Characters that may combine with the one before them: marks, and the later letters of Korean syllables.
 _COMBINING = r"[\p{M}\x{1160}-\x{11FF}]"
 # All but the apostrophe, which may belong to letters after it.
