@@ -81,6 +81,13 @@ def test_a_console_prints_each_message_once_without_padding(spark, scratch_dir,
     assert sorted(json.loads(r["message"])["text"] for r in _printed(capsys)) == sorted(texts)
 
 
+def test_a_console_stores_no_copy_of_the_messages(spark, scratch_dir, monkeypatch):
+    topic, texts = _topic_with_a_long_message(spark, f"{scratch_dir}/topic_records.parquet")
+    monkeypatch.setattr(S, "_folders", lambda spark, name: f"{scratch_dir}/{name}")
+    assert S.console_sink(spark, scratch_dir, topic.name).count() == len(texts)
+    assert os.listdir(f"{scratch_dir}/console") == ["checkpoint"]
+
+
 def test_a_fanout_prints_its_scored_rows_without_padding(spark, scratch_dir, capsys):
     topic, texts = _topic_with_a_long_message(spark, f"{scratch_dir}/topic")
     model = lexicon_from_weights({"long": 1.0}, bias=-1.0, max_tokens=10)

@@ -25,7 +25,7 @@ from textsignal.operators import records as R
 from textsignal.operators.inference import ModelSpec, classify_with_model
 from textsignal.operators.lexicon import LexiconModel, classify, classify_confident
 from textsignal.sources.latest_rows import APPENDS_PER_VERSION, LatestRows
-from textsignal.sources.topics import RECORD_SCHEMA, Topic, folder_topic, read_topic_stream
+from textsignal.sources.topics import RECORD_SCHEMA, Topic, folder_topic, read_topic, read_topic_stream
 from textsignal.streaming import runner
 from textsignal.streaming.runner import overwrite_epoch
 
@@ -344,16 +344,11 @@ def text_sink(spark: SparkSession, data_dir: str, topic: str = ROW_TOPIC) -> Dat
 
 
 def console_sink(spark: SparkSession, data_dir: str, topic: str = ROW_TOPIC) -> DataFrame:
-    """Prints a topic's messages untruncated; returns the printed messages.
-
-    They pass through a folder, from which the console takes a bounded number at a
-    time.
-    """
-    base = _folders(spark, "console")
-    messages = decoded(read_topic_stream(spark, records_topic(data_dir, topic)))
-    spool = runner.start(messages, checkpoint=f"{base}/checkpoint", fmt="parquet", path=f"{base}/messages", options=runner.PRINTABLE, available_now=False)
-    runner.drain(spool, runner.print_committed(spark, f"{base}/messages", messages.schema, checkpoint=f"{base}/console"))
-    return spark.read.schema(messages.schema).parquet(f"{base}/messages")
+    """Prints a topic's messages untruncated; returns the topic's messages."""
+    source = records_topic(data_dir, topic)
+    messages = decoded(read_topic_stream(spark, source))
+    runner.finish(runner.start(messages, checkpoint=f"{_folders(spark, 'console')}/checkpoint", foreach_batch=runner.print_rows))
+    return decoded(read_topic(spark, source))
 
 
 def score_topic_stream(spark: SparkSession, data_dir: str, topic: str = ENVELOPE_TOPIC, model_name: str = "lex-disaster-v2") -> DataFrame:
