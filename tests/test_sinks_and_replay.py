@@ -95,6 +95,7 @@ def test_a_fanout_prints_its_scored_rows_without_padding(spark, scratch_dir, cap
     printed = sorted(_printed(capsys), key=lambda r: r["id"])
     assert [r["text"] for r in printed] == texts
     assert [r["prediction"] for r in printed] == [0] * 200 + [1]
+    assert all(name.endswith((".zstd.parquet", ".crc", "_spark_metadata")) for name in os.listdir(f"{scratch_dir}/out"))
 
 
 def test_stream_fanout_equals_the_scored_stream(spark, sf0001):

@@ -175,7 +175,7 @@ def fanout_job(spark: SparkSession, topic: Topic, model: LexiconModel | ModelSpe
     """
     scored, _ = score_envelopes(read_topic_stream(spark, topic), model)
     scored = scored.select(*SCORED_ENVELOPE_COLUMNS)
-    folder = runner.start(scored, checkpoint=f"{checkpoint}/folder", fmt="parquet", path=out, options=runner.PRINTABLE, available_now=False)
+    folder = runner.start(scored, checkpoint=f"{checkpoint}/folder", fmt="parquet", path=out, options=runner.PRINTABLE | {"compression": "zstd"}, available_now=False)
     return [folder, runner.print_committed(spark, out, scored.schema, checkpoint=f"{checkpoint}/console")]
 
 
